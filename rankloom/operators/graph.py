@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 from rankloom.session import broadcast_if_bounded
 
-EMPTY_LINKS = F.array().cast("array<string>")
+
+def _no_links() -> F.Column:
+    return F.array().cast("array<string>")
+
 
 # Reasons a node is left without out-links, in the order they are checked.
 UNLINKED_REASONS = ("malformed", "no_targets", "all_dropped")
@@ -68,7 +71,7 @@ def build_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page, links)``: one row per node, links sorted ascending (binary), empty if none."""
     grouped = edges.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("links"))
     joined = nodes.select("page").join(grouped, F.col("page") == F.col("src"), "left")
-    return joined.select("page", F.coalesce(F.col("links"), EMPTY_LINKS).alias("links"))
+    return joined.select("page", F.coalesce(F.col("links"), _no_links()).alias("links"))
 
 
 def adjacency_with_missing(nodes: DataFrame, occurrences: DataFrame) -> DataFrame:
