@@ -109,9 +109,11 @@ def _advance(graph: DataFrame, ranks: DataFrame, num_pages: int, dangling_mass:
     shares = ranks.where(F.col("out_degree") > 0).select(
         "page", (F.col("rank") / F.col("out_degree")).alias("share")
     )
-    sending = graph.where(F.col("out_degree") > 0).select("page", "links").join(shares, "page")
+    # Both sides are bucketed by page: a hash join per bucket, with no exchange, no
+    # sort and no broadcast of a table that grows with the page count.
+    sending = graph.where(F.col("out_degree") > 0).select("page", "links").join(shares.hint("shuffle_hash"), "page")
     inbound = sending.select(F.explode("links").alias("dst"), "share").groupBy("dst").agg(F.sum("share").alias("in_sum"))
-    joined = ranks.join(inbound, F.col("page") == F.col("dst"), "left")
+    joined = ranks.join(inbound.hint("shuffle_hash"), F.col("page") == F.col("dst"), "left")
     return joined.select(
         "page",
         "out_degree",
