@@ -8,9 +8,13 @@ A redelivered anchor repeats its row exactly, so every job counts each
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankloom.operators.extract import decode_anchor_hrefs, resolve_anchor_targets
+from rankloom.operators.graph import distinct_pages
+from rankloom.operators.records import split_page_records
 from rankloom.sources.text import read_table
+from rankloom.streaming.anchor_edges import anchor_links
 
 ANCHOR_TABLE = "href_log"
 
@@ -23,3 +27,16 @@ def decode_hrefs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_href_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(anchor_id, src, dst)``: every logged anchor whose href names a page."""
     return resolve_anchor_targets(read_table(spark, tables_dir, ANCHOR_TABLE))
+
+
+def href_log_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(src, dst, n_anchors)``: distinct anchors supporting each edge between dump pages.
+
+    The batch form of the streaming edge table over the whole log: rows without a
+    source or href are ignored, the target must be another page and a node of the
+    dump, and a redelivered anchor counts once.
+    """
+    anchors = anchor_links(read_table(spark, tables_dir, ANCHOR_TABLE)).dropDuplicates(["anchor_id"])
+    nodes = distinct_pages(split_page_records(read_table(spark, tables_dir, "page_dump")))
+    supported = anchors.join(nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
+    return supported.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_anchors"))
