@@ -60,11 +60,31 @@ def flag_targets(pairs: DataFrame, nodes: DataFrame, node_count: int = -1) -> Da
     return joined.withColumn("is_node", F.col("_node").isNotNull()).drop("_node")
 
 
-def clean_edges(occurrences: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
-    """``(src, dst)``: distinct links that are not self-links and point to a node."""
-    pairs = occurrences.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+def drop_self_links(links: DataFrame) -> DataFrame:
+    """Links ``(src, dst, ...)`` without those from a page to itself."""
+    return links.where(F.col("src") != F.col("dst"))
+
+
+def dedup_links(links: DataFrame) -> DataFrame:
+    """``(src, dst)``: each link once, also across records that share a name.
+
+    The aggregation combines map-side, so repeats collapse before the shuffle.
+    """
+    return links.select("src", "dst").distinct()
+
+
+def drop_missing_targets(links: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+    """Links whose ``dst`` is a node (semi-join); ``node_count`` enables a bounded broadcast."""
     names = broadcast_if_bounded(nodes.select(F.col("page").alias("dst")), node_count)
-    return pairs.join(names, "dst", "left_semi").select("src", "dst")
+    return links.join(names, "dst", "left_semi").select(*links.columns)
+
+
+def clean_edges(occurrences: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+    """``(src, dst)``: distinct links that are not self-links and point to a node.
+
+    Duplicates go first, so the skewed join on ``dst`` sees each pair once.
+    """
+    return drop_missing_targets(dedup_links(drop_self_links(occurrences)), nodes, node_count)
 
 
 def build_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -80,7 +100,7 @@ def adjacency_with_missing(nodes: DataFrame, occurrences: DataFrame) -> DataFram
     Edges are the distinct non-self occurrences; the node set is the record names plus
     every target of such an edge.
     """
-    edges = occurrences.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    edges = dedup_links(drop_self_links(occurrences))
     dump = nodes.select("page", F.lit(True).alias("in_dump"))
     targets = edges.select(F.col("dst").alias("page"), F.lit(False).alias("in_dump"))
     all_nodes = dump.unionByName(targets).groupBy("page").agg(F.max("in_dump").alias("in_dump"))

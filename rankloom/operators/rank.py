@@ -105,6 +105,27 @@ def updated_rank(in_sum: F.Column, num_pages: int, dangling_mass: float, damping
     )
 
 
+def pagerank_step(ranked: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One synchronous update of ``(page, links, rank)``: returns ``(page, links, rank)``.
+
+    ``N`` and the dangling mass ``D`` (same vector, no lag) are taken with one
+    aggregate; ``in_sum`` is the rank a page receives (as :func:`sum_inbound`, summed
+    per link occurrence) and 0 for pages that receive nothing.  For many steps use :func:`pagerank`, which keeps the graph in
+    place between steps.
+    """
+    totals = dangling_summary(ranked).first()
+    num_pages = int(totals["num_pages"])
+    if num_pages == 0:
+        return ranked.select("page", "links", "rank")
+    # Per-occurrence shares summed by target: one shuffle, combined map-side.
+    shares = ranked.where(F.size("links") > 0).select(
+        F.explode("links").alias("page"), (F.col("rank") / F.size("links")).alias("share")
+    )
+    attached = attach_inbound(ranked, shares.groupBy("page").agg(F.sum("share").alias("in_sum")))
+    new_rank = updated_rank(F.col("in_sum"), num_pages, float(totals["dangling_mass"]), damping)
+    return attached.select("page", "links", new_rank.alias("rank"))
+
+
 def _advance(graph: DataFrame, ranks: DataFrame, num_pages: int, dangling_mass: float, damping: float) -> DataFrame:
     shares = ranks.where(F.col("out_degree") > 0).select(
         "page", (F.col("rank") / F.col("out_degree")).alias("share")

@@ -38,16 +38,25 @@ def reject_reason(value: Column) -> Column:
     )
 
 
+def split_lines(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """``(*keep, page, html)`` for every non-empty line with a ':', split at the first one."""
+    value = F.col(value_col)
+    kept = [c for c in keep if c in lines.columns]
+    has_delimiter = value.isNotNull() & (value != "") & value.contains(":")
+    return lines.where(has_delimiter).select(*kept, _name(value).alias("page"), _html(value).alias("html"))
+
+
+def filter_page_names(pages: DataFrame) -> DataFrame:
+    """Records whose name is non-empty and has no '~' (talk and user pages are skipped)."""
+    return pages.where((F.col("page") != "") & ~F.col("page").contains("~"))
+
+
 def split_page_records(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Page records ``(*keep, page, html)`` of the acceptable lines of ``lines``.
 
     Repeated names and repeated lines each give their own record.
     """
-    value = F.col(value_col)
-    kept = [c for c in keep if c in lines.columns]
-    return lines.where(reject_reason(value).isNull()).select(
-        *kept, _name(value).alias("page"), _html(value).alias("html")
-    )
+    return filter_page_names(split_lines(lines, value_col, keep))
 
 
 def rejected_lines(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("line_id", "shard")) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import rank as R
 from rankloom.plans.dump import TOP_K, rank_graph
+from rankloom.session import cut_lineage
 from rankloom.sources.snapshots import invalid_lines, valid_pages
 from rankloom.sources.text import read_table
 
@@ -92,10 +93,8 @@ def attach_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _one_step(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    ranked = _saved_ranks(spark, tables_dir)
-    table, num_pages = R.prepare_graph(ranked)
-    after = R.pagerank(table, iterations=1, prepared=(table, num_pages))
-    return table.select("page", "rank"), after
+    ranked = cut_lineage(_saved_ranks(spark, tables_dir))
+    return ranked, R.pagerank_step(ranked)
 
 
 def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,10 +24,11 @@ values, which adaptive execution splits if one value is very hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.numbers import parse_rank
+from rankloom.sources.text import read_lines
 
 SEPARATOR = "~~"
 
@@ -94,3 +95,13 @@ def invalid_lines(lines: DataFrame, with_rank: bool) -> DataFrame:
         .otherwise(F.col("problem"))
     )
     return joined.select("line_id", "shard", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """``(page, links)`` of the valid lines of a saved adjacency folder (plain or compressed)."""
+    return valid_pages(read_lines(spark, path), with_rank=False)
+
+
+def read_ranked(spark: SparkSession, path: str) -> DataFrame:
+    """``(page, links, rank)`` of the valid lines of a saved ranked-graph folder."""
+    return valid_pages(read_lines(spark, path), with_rank=True)
