@@ -14,7 +14,7 @@ from rankloom.operators.extract import decode_anchor_hrefs, resolve_anchor_targe
 from rankloom.operators.graph import distinct_pages
 from rankloom.operators.records import split_page_records
 from rankloom.sources.text import read_table
-from rankloom.streaming.anchor_edges import anchor_links
+from rankloom.streaming.anchor_edges import anchor_links, supported_counts
 
 ANCHOR_TABLE = "href_log"
 
@@ -38,5 +38,5 @@ def href_log_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     anchors = anchor_links(read_table(spark, tables_dir, ANCHOR_TABLE)).dropDuplicates(["anchor_id"])
     nodes = distinct_pages(split_page_records(read_table(spark, tables_dir, "page_dump")))
-    supported = anchors.join(nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
-    return supported.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_anchors"))
+    counts = supported_counts(anchors, nodes)
+    return counts.select("src", "dst", F.col("n").cast("bigint").alias("n_anchors"))

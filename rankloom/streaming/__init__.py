@@ -1,7 +1,12 @@
 """Incremental jobs on Structured Streaming: the dump graph as dump files land, and
 edge support counts from a crawler's anchor log."""
 
-from rankloom.streaming.anchor_edges import anchor_links, current_edge_counts, start_anchor_edge_stream
+from rankloom.streaming.anchor_edges import (
+    anchor_links,
+    current_edge_counts,
+    start_anchor_edge_stream,
+    supported_counts,
+)
 from rankloom.streaming.dump_graph import current_adjacency, graph_events, start_dump_graph_stream
 
 __all__ = [
@@ -11,4 +16,5 @@ __all__ = [
     "graph_events",
     "start_anchor_edge_stream",
     "start_dump_graph_stream",
+    "supported_counts",
 ]

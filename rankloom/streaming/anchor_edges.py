@@ -9,10 +9,12 @@ Redelivered anchors repeat their ``anchor_id``; Structured Streaming's
 are counted like any other: there is no watermark, because an anchor may arrive days
 behind its neighbours and still counts.
 
-Each micro-batch keeps the anchors whose target is a node (a semi-join against the
-static node set, planned per batch with adaptive execution) and writes its counts
-per edge into a ``batch=<id>`` folder, overwritten if the batch is replayed.  The
-current edge table sums those partial counts.
+Each micro-batch first counts its anchors per ``(src, dst)`` pair (combined
+map-side, so one very popular href collapses before any shuffle), then keeps the
+pairs whose target is a node.  The node set is broadcast only when its row count is
+known and within the bound; otherwise the pairs are joined by hash.  Counts go into
+a ``batch=<id>`` folder, overwritten if the batch is replayed; the current edge table
+sums those partial counts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.functions.hrefs import href_target
+from rankloom.operators.graph import drop_missing_targets
 
 COUNT_SCHEMA = "src STRING, dst STRING, n BIGINT"
 
@@ -33,6 +36,15 @@ def anchor_links(anchors: DataFrame) -> DataFrame:
     return resolved.where(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
 
 
+def supported_counts(anchors: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+    """``(src, dst, n)``: anchors per pair, for pairs whose target is a node.
+
+    Counting comes first, so the join on the (skewed) target sees each pair once.
+    """
+    counts = anchors.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    return drop_missing_targets(counts, nodes, node_count)
+
+
 def start_anchor_edge_stream(
     anchors: DataFrame,
     nodes: DataFrame,
@@ -40,19 +52,21 @@ def start_anchor_edge_stream(
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    node_count: int | None = None,
 ) -> StreamingQuery:
     """Start counting supported edges from a streaming anchor log.
 
-    ``nodes`` is a static DataFrame with a ``page`` column (the dump's node set).
+    ``nodes`` is a static DataFrame with a ``page`` column (the dump's node set),
+    best materialised once by the caller; its row count is taken here unless given.
     ``checkpoint_dir`` keeps offsets and the set of anchor ids seen so far.
     """
     distinct = anchor_links(anchors).dropDuplicates(["anchor_id"])
-    names = nodes.select(F.col("page").alias("dst"))
+    count = nodes.count() if node_count is None else node_count
+    names = nodes.select("page")
     target = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        supported = batch.join(names, "dst", "left_semi")
-        counts = supported.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+        counts = supported_counts(batch, names, count)
         counts.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
