@@ -188,6 +188,43 @@ def prepare_graph(graph: DataFrame) -> tuple[DataFrame, int]:
     return table, table.count()
 
 
+def compact_graph(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Re-key a prepared graph by 64-bit page ids: returns ``(id_table, names)``.
+
+    ``id_table`` is ``(page BIGINT, links ARRAY<BIGINT>, out_degree[, rank])``
+    bucketed by id, ready for :func:`pagerank`; ``names`` is ``(page_id, page,
+    links[, rank])`` bucketed by id, for turning results back into names.  Links to
+    names that are not pages are left out of the id lists (their shares are lost
+    either way) while ``out_degree`` keeps the written length, so ranks are unchanged.
+
+    On a large graph each step then scans 8-byte ids instead of names and shuffles
+    id-keyed partial sums, several times less data per step; the mapping itself is
+    one join on the target (skew-split by adaptive execution) and one grouping.
+    """
+    extra = ["rank"] if "rank" in table.columns else []
+    named = bucketed_table(
+        table.select("page", "links", "out_degree", *extra).withColumn("page_id", F.monotonically_increasing_id()),
+        "page_id",
+        "names",
+    )
+    targets = named.select(F.col("page").alias("dst"), F.col("page_id").alias("dst_id"))
+    occurrences = named.where(F.col("out_degree") > 0).select("page_id", F.explode("links").alias("dst"))
+    lists = occurrences.join(targets, "dst").groupBy("page_id").agg(F.collect_list("dst_id").alias("id_links"))
+    joined = named.join(lists, "page_id", "left")
+    id_table = bucketed_table(
+        joined.select(
+            F.col("page_id").alias("page"),
+            F.coalesce(F.col("id_links"), F.array().cast("array<bigint>")).alias("links"),
+            "out_degree",
+            *extra,
+        ),
+        "page",
+        "graph",
+        partitioned=True,
+    )
+    return id_table, named
+
+
 def pagerank(
     graph: DataFrame,
     iterations: int = ITERATIONS,

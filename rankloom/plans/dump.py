@@ -24,6 +24,9 @@ TOP_K = 101  # rows in the "top 100" report: the count runs one past 100 before
 
 CHANGES_SCHEMA = "step INT, l1_change DOUBLE, max_change DOUBLE, rank_sum DOUBLE"
 
+# Graphs with more pages than this are ranked by 64-bit ids instead of names.
+COMPACT_IDS_MIN_PAGES = 5_000_000
+
 
 def parse_dump(lines: DataFrame) -> DataFrame:
     """``(line_id, page, well_formed, hrefs)`` for every record, checkpointed once."""
@@ -90,6 +93,7 @@ def rank_graph(
     track_changes: bool = False,
     start_step: int = 0,
     prepared: tuple[DataFrame, int] | None = None,
+    compact_ids: bool | None = None,
 ) -> RankRun:
     """Rank ``(page, links[, rank])`` and optionally save text snapshots of every step.
 
@@ -97,19 +101,37 @@ def rank_graph(
     every step ``s``, counted from ``start_step``; a fresh run (``start_step`` 0) also
     writes the start as ``output0``.  With ``track_changes`` the run also returns one
     row per step with the L1 and largest rank change and the rank total.
+
+    ``compact_ids`` ranks by 64-bit page ids instead of names (see ``compact_graph``);
+    by default it is used for graphs of more than ``COMPACT_IDS_MIN_PAGES`` pages,
+    where the smaller per-step scans and shuffles outweigh the one-off mapping.
     """
     prepared = prepared if prepared is not None else R.prepare_graph(adjacency)
     table, num_pages = prepared
+    if compact_ids is None:
+        compact_ids = num_pages > COMPACT_IDS_MIN_PAGES
+    names = None
+    if compact_ids and num_pages > 0:
+        id_table, names = R.compact_graph(table)
+        prepared = (id_table, num_pages)
     history: list[R.StepStats] = []
 
+    def named(ranks: DataFrame) -> DataFrame:
+        """``(page, links, out_degree, rank)`` with page names, from ranks keyed either way."""
+        if names is None:
+            return table.select("page", "links").join(ranks, "page")
+        by_id = ranks.select(F.col("page").alias("page_id"), "out_degree", "rank")
+        return names.select("page_id", "page", "links").join(by_id, "page_id").drop("page_id")
+
     def on_step(step: int, ranks: DataFrame, stats: R.StepStats) -> None:
         if snapshot_dir is not None and (step > 0 or start_step == 0):
-            ranked = table.select("page", "links").join(ranks.select("page", "rank"), "page")
-            write_ranked(ranked, f"{snapshot_dir.rstrip('/')}/output{start_step + step}")
+            write_ranked(named(ranks), f"{snapshot_dir.rstrip('/')}/output{start_step + step}")
         if step > 0:
             history.append(stats)
 
     ranks = R.pagerank(adjacency, iterations, damping, on_step=on_step, prepared=prepared)
+    if names is not None:
+        ranks = named(ranks).select("page", "out_degree", "rank")
     changes = None
     if track_changes:
         rows = [(start_step + h.step, h.l1_change, h.max_change, h.rank_sum) for h in history]

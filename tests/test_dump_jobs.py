@@ -108,3 +108,23 @@ def test_pagerank_keep_missing(spark, case):
     for r in rows:
         assert r.rank == pytest.approx(expected[r.page], rel=1e-9, abs=1e-15)
     assert math.fsum(r.rank for r in rows) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_id_keyed_ranking_with_snapshots(spark, data_root, tmp_path_factory):
+    import tempfile
+
+    from rankloom.plans import dump as D
+    from rankloom.sources.text import read_table
+
+    tables_dir = f"{data_root}/sf0.01"
+    model = DumpModel(table_rows(tables_dir, "page_dump", ["line_id", "shard", "value"]))
+    expected, _ = pagerank(model.adjacency)
+    adjacency = D.link_graph(D.parse_dump(read_table(spark, tables_dir, "page_dump")))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = D.rank_graph(adjacency, compact_ids=True, snapshot_dir=work)
+    got = {r.page: r.rank for r in run.ranks.collect()}
+    assert got.keys() == expected.keys()
+    for page, rank in expected.items():
+        assert got[page] == pytest.approx(rank, rel=1e-9)
+    last = {line.value.split("~~")[0]: float(line.value.split("~~")[-1]) for line in spark.read.text(f"{work}/output10").collect()}
+    assert last == got

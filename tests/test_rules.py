@@ -171,3 +171,17 @@ def test_result_independent_of_row_order_and_partitions(spark):
     assert again.keys() == base.keys()
     for page in base:
         assert again[page] == pytest.approx(base[page], abs=1e-12)
+
+
+def test_ranking_by_ids_equals_ranking_by_names(spark):
+    # Made-up saved lists with repeats, self-links and a name that has no line.
+    graph = spark.createDataFrame(
+        [("A", ["B", "B", "A", "Nowhere"]), ("B", ["C"]), ("C", ["A", "D"]), ("D", [])],
+        "page STRING, links ARRAY<STRING>",
+    )
+    by_name = {r.page: (r.out_degree, r.rank) for r in D.rank_graph(graph, compact_ids=False).ranks.collect()}
+    by_id = {r.page: (r.out_degree, r.rank) for r in D.rank_graph(graph, compact_ids=True).ranks.collect()}
+    assert by_id.keys() == by_name.keys()
+    for page, (degree, rank) in by_name.items():
+        assert by_id[page][0] == degree
+        assert by_id[page][1] == pytest.approx(rank, rel=1e-12)
