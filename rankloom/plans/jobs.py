@@ -1,5 +1,7 @@
 """File-to-file jobs, as run in production: text in, text out.
 
+* :func:`build_graph_files` — dump folder to the adjacency folder; returns ``N``.
+* :func:`top_report_files` — a ranked snapshot folder to the report file.
 * :func:`rank_dump_files` — dump folder (plain or compressed text) to the adjacency
   folder ``output``, ranked snapshots ``output0`` … ``output10`` and the report
   ``top100_Pages``.
@@ -19,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import rank as R
-from rankloom.plans.dump import TOP_K, rank_dump, rank_graph
-from rankloom.sources.sinks import write_top_report
+from rankloom.plans.dump import TOP_K, link_graph, parse_dump, rank_dump, rank_graph
+from rankloom.session import cut_lineage
+from rankloom.sources.sinks import write_adjacency, write_top_report
 from rankloom.sources.snapshots import invalid_lines, valid_pages
 from rankloom.sources.text import read_lines
 
@@ -44,6 +47,22 @@ def _quarantine(lines: DataFrame, with_rank: bool, work_dir: str) -> None:
     invalid_lines(lines, with_rank).write.mode("overwrite").parquet(_join(work_dir, QUARANTINE_DIR))
 
 
+def build_graph_files(spark: SparkSession, dump_path: str, adjacency_path: str) -> int:
+    """Build the clean link graph of a dump folder, save it as adjacency text, return ``N``."""
+    adjacency = cut_lineage(link_graph(parse_dump(read_lines(spark, dump_path))))
+    write_adjacency(adjacency, adjacency_path)
+    return adjacency.count()
+
+
+def top_report_files(spark: SparkSession, ranked_path: str, work_dir: str, k: int = TOP_K) -> DataFrame:
+    """Write the top-``k`` report of a saved ranked graph; invalid lines are quarantined."""
+    lines = read_lines(spark, ranked_path)
+    _quarantine(lines, True, work_dir)
+    top = R.top_k_pages(valid_pages(lines, with_rank=True), k)
+    write_top_report(top, _join(work_dir, REPORT_DIR))
+    return top
+
+
 def rank_dump_files(
     spark: SparkSession,
     dump_path: str,

@@ -7,12 +7,13 @@ from rankloom.streaming.anchor_edges import (
     start_anchor_edge_stream,
     supported_counts,
 )
-from rankloom.streaming.dump_graph import current_adjacency, graph_events, start_dump_graph_stream
+from rankloom.streaming.dump_graph import current_adjacency, dump_file_stream, graph_events, start_dump_graph_stream
 
 __all__ = [
     "anchor_links",
     "current_adjacency",
     "current_edge_counts",
+    "dump_file_stream",
     "graph_events",
     "start_anchor_edge_stream",
     "start_dump_graph_stream",

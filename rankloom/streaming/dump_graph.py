@@ -43,6 +43,11 @@ def graph_events(lines: DataFrame) -> DataFrame:
     return flat.where(keep)
 
 
+def dump_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Streaming dump lines ``(value)`` of the text files (plain or compressed) landing in a folder."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing_dir)
+
+
 def start_dump_graph_stream(
     lines: DataFrame,
     table_dir: str,

@@ -122,3 +122,29 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     final = {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/events").collect()}
     batch = {r.page: list(r.links) for r in D.link_graph(D.parse_dump(spark.createDataFrame([(v,) for v in DUMP], schema))).collect()}
     assert final == batch
+
+
+def test_build_graph_and_top_report_files(spark, scratch):
+    from rankloom.plans.jobs import build_graph_files, top_report_files
+
+    _write_dump(f"{scratch}/dump", DUMP, True)
+    assert build_graph_files(spark, f"{scratch}/dump", f"{scratch}/adjacency") == 5
+    assert sorted(l.value for l in spark.read.text(f"{scratch}/adjacency").collect()) == [
+        "A~~B~~C", "B~~C", "C~~A", "D", "E~~A"
+    ]
+    work = f"{scratch}/work"
+    top = {r.page: r.rank for r in rank_dump_files(spark, f"{scratch}/dump", work, iterations=2).collect()}
+    report = top_report_files(spark, f"{work}/output2", f"{scratch}/report", k=3).collect()
+    assert [r.page for r in report] == [p for p, _ in sorted(top.items(), key=lambda kv: (-kv[1], kv[0]))][:3]
+    assert len(spark.read.text(f"{scratch}/report/top100_Pages").collect()) == 3
+
+
+def test_stream_from_landing_text_files(spark, scratch):
+    from rankloom.streaming import dump_file_stream
+
+    _write_dump(f"{scratch}/landing", DUMP, True)
+    stream = dump_file_stream(spark, f"{scratch}/landing")
+    query = start_dump_graph_stream(stream, f"{scratch}/events", f"{scratch}/state", trigger={"availableNow": True})
+    query.awaitTermination()
+    got = {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/events").collect()}
+    assert got == {"A": ["B", "C"], "B": ["C"], "C": ["A"], "D": [], "E": ["A"]}
