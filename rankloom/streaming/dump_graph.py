@@ -4,14 +4,20 @@ Every dump line is turned into graph events in one pass: one ``node`` event for
 record's name and one ``link`` event per body href whose target is another page.
 Structured Streaming's ``dropDuplicates`` keeps every distinct event exactly once
 across all batches (its state is keyed by the event, so a heavily linked page is
-spread over as many keys as it has sources).  Each micro-batch appends its new
-events to an event table, in a folder named after the batch id that is overwritten
-if the batch is replayed, so a restart neither loses nor double-counts lines.
-
-The current graph is read from the event table with the batch operators: links
-become edges once their target has been seen as a node, whichever arrived first,
-and a name seen again adds its links to the same node.  After the last batch it is
-exactly the batch graph of the whole dump.
+spread over as many keys as it has sources).
+
+Each micro-batch then keeps three tables current, each in a ``batch=<id>`` folder
+that is overwritten if the batch is replayed (so a restart neither loses nor
+double-counts lines):
+
+* ``nodes``: names seen for the first time;
+* ``edges``: links that became edges in this batch, either new links whose target is
+  already a node, or earlier links whose target appeared now;
+* ``pending``: new links whose target is not (yet) a node.
+
+A distinct node appears once and a distinct link becomes an edge once, so the
+tables never hold repeats, and reading the graph is one grouping of the edge table.
+After the last batch it is exactly the batch graph of the whole dump.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from rankloom.operators import graph as G
 from rankloom.operators.records import split_page_records
 
 EVENT_SCHEMA = "kind STRING, src STRING, dst STRING"
+NODE_SCHEMA = "page STRING"
+LINK_SCHEMA = "src STRING, dst STRING"
 
 
 def graph_events(lines: DataFrame) -> DataFrame:
@@ -48,6 +56,42 @@ def dump_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing_dir)
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the ``batch=<id>`` folders under ``path`` (only ids below ``before`` if given)."""
+    try:
+        rows = spark.read.schema(schema + ", batch BIGINT").parquet(path)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.createDataFrame([], schema)
+        raise
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    return rows.drop("batch")
+
+
+def apply_graph_events(events: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Fold one batch of first-seen events into the ``nodes``, ``edges`` and ``pending`` tables."""
+    spark = events.sparkSession
+    root = table_dir.rstrip("/")
+    events = events.persist()
+    try:
+        new_nodes = events.where(F.col("kind") == "node").select(F.col("src").alias("page"))
+        new_nodes.write.mode("overwrite").parquet(f"{root}/nodes/batch={batch_id}")
+        nodes = _read_batches(spark, f"{root}/nodes", NODE_SCHEMA)
+        links = events.where(F.col("kind") == "link").select("src", "dst")
+        names = nodes.select(F.col("page").alias("dst"))
+        links.join(names, "dst", "left_anti").select("src", "dst").write.mode("overwrite").parquet(
+            f"{root}/pending/batch={batch_id}"
+        )
+        arrived = links.join(names, "dst", "left_semi")
+        earlier = _read_batches(spark, f"{root}/pending", LINK_SCHEMA, before=batch_id)
+        resolved = earlier.join(new_nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
+        edges = arrived.select("src", "dst").unionByName(resolved.select("src", "dst"))
+        edges.write.mode("overwrite").parquet(f"{root}/edges/batch={batch_id}")
+    finally:
+        events.unpersist()
+
+
 def start_dump_graph_stream(
     lines: DataFrame,
     table_dir: str,
@@ -55,18 +99,17 @@ def start_dump_graph_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the event table of a streaming DataFrame of dump lines.
+    """Start maintaining the graph tables of a streaming DataFrame of dump lines.
 
-    ``table_dir`` receives one ``batch=<id>`` folder per micro-batch;
+    ``table_dir`` receives the ``nodes``, ``edges`` and ``pending`` tables;
     ``checkpoint_dir`` keeps the source offsets and the de-duplication state, and
     must stay the same across restarts.  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``).
     """
     events = graph_events(lines).dropDuplicates(["kind", "src", "dst"])
-    target = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        apply_graph_events(batch, table_dir, batch_id)
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if query_name:
@@ -76,19 +119,9 @@ def start_dump_graph_stream(
     return writer.start()
 
 
-def read_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All events written so far, ``(kind, src, dst)``; empty before the first batch."""
-    try:
-        return spark.read.schema(EVENT_SCHEMA + ", batch BIGINT").parquet(table_dir).select("kind", "src", "dst")
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], EVENT_SCHEMA)
-        raise
-
-
 def current_adjacency(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(page, links)`` of the graph as of the last completed batch."""
-    events = read_events(spark, table_dir)
-    nodes = events.where(F.col("kind") == "node").select(F.col("src").alias("page")).distinct()
-    links = events.where(F.col("kind") == "link").select("src", "dst")
-    return G.build_adjacency(nodes, G.clean_edges(links, nodes))
+    root = table_dir.rstrip("/")
+    nodes = _read_batches(spark, f"{root}/nodes", NODE_SCHEMA)
+    edges = _read_batches(spark, f"{root}/edges", LINK_SCHEMA)
+    return G.build_adjacency(nodes, edges)
