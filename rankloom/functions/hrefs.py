@@ -25,7 +25,8 @@ def decode_href(href: Column) -> Column:
     bytes are read as UTF-8 with invalid sequences replaced by U+FFFD.  Any '%' not
     followed by two hex digits leaves the href unchanged.  Null stays null.
     """
-    return F.when(href.rlike(BAD_ESCAPE_PATTERN), href).otherwise(F.coalesce(F.try_url_decode(href), href))
+    bad_escape = href.contains("%") & href.rlike(BAD_ESCAPE_PATTERN)
+    return F.when(bad_escape, href).otherwise(F.coalesce(F.try_url_decode(href), href))
 
 
 def link_target(decoded: Column) -> Column:
@@ -41,3 +42,16 @@ def link_target(decoded: Column) -> Column:
 def href_target(href: Column) -> Column:
     """Decode then resolve a raw href: the target page name, or null."""
     return link_target(decode_href(href))
+
+
+def resolved_targets(hrefs: Column) -> Column:
+    """The targets of an array of raw hrefs, unusable ones left out, order and repeats kept.
+
+    Each href is decoded and matched exactly once: inside the array, no filter on the
+    result can be pushed below the computation and evaluate it again.
+    """
+    def matched(href: Column) -> Column:
+        # Empty when there is no match, so the filter below needs no second evaluation.
+        return F.regexp_extract(decode_href(href), LINK_TARGET_PATTERN, 1)
+
+    return F.filter(F.transform(hrefs, matched), lambda target: target != "")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.body_links import body_links
-from rankloom.functions.hrefs import decode_href, href_target
+from rankloom.functions.hrefs import decode_href, resolved_targets
 
 
 def extract_body_links(records: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -30,8 +30,8 @@ def link_occurrences(parsed: DataFrame) -> DataFrame:
 
     ``src`` is the record's name as written; ``dst`` is the decoded file name.
     """
-    hrefs = parsed.where(F.size("hrefs") > 0).select(F.col("page").alias("src"), F.explode("hrefs").alias("href"))
-    return hrefs.select("src", href_target(F.col("href")).alias("dst")).where(F.col("dst").isNotNull())
+    linked = parsed.where(F.size("hrefs") > 0)
+    return linked.select(F.col("page").alias("src"), F.explode(resolved_targets(F.col("hrefs"))).alias("dst"))
 
 
 def dedup_anchors(log: DataFrame) -> DataFrame:
@@ -48,4 +48,5 @@ def decode_anchor_hrefs(log: DataFrame) -> DataFrame:
 def resolve_anchor_targets(log: DataFrame) -> DataFrame:
     """``(anchor_id, src, dst)`` for every distinct anchor whose href names a page."""
     anchors = dedup_anchors(log)
-    return anchors.select("anchor_id", "src", href_target(F.col("href")).alias("dst")).where(F.col("dst").isNotNull())
+    target = F.explode(resolved_targets(F.array(F.col("href"))))
+    return anchors.select("anchor_id", "src", target.alias("dst"))

@@ -74,9 +74,15 @@ def dedup_links(links: DataFrame) -> DataFrame:
 
 
 def drop_missing_targets(links: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
-    """Links whose ``dst`` is a node (semi-join); ``node_count`` enables a bounded broadcast."""
+    """Links whose ``dst`` is a node; ``node_count`` enables a bounded broadcast.
+
+    ``nodes`` holds each page once, so an inner join keeps every link at most once.
+    It is an inner join rather than a semi-join on purpose: Spark may push a
+    semi-join below an aggregate, which would make the skewed join on ``dst`` see
+    every raw occurrence instead of each distinct pair.
+    """
     names = broadcast_if_bounded(nodes.select(F.col("page").alias("dst")), node_count)
-    return links.join(names, "dst", "left_semi").select(*links.columns)
+    return links.join(names, "dst", "inner").select(*links.columns)
 
 
 def clean_edges(occurrences: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
@@ -89,7 +95,7 @@ def clean_edges(occurrences: DataFrame, nodes: DataFrame, node_count: int = -1)
 
 def build_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page, links)``: one row per node, links sorted ascending (binary), empty if none."""
-    grouped = edges.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("links"))
+    grouped = edges.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("links"))
     joined = nodes.select("page").join(grouped, F.col("page") == F.col("src"), "left")
     return joined.select("page", F.coalesce(F.col("links"), _no_links()).alias("links"))
 

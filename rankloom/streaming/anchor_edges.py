@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankloom.functions.hrefs import href_target
+from rankloom.functions.hrefs import resolved_targets
 from rankloom.operators.graph import drop_missing_targets
 
 COUNT_SCHEMA = "src STRING, dst STRING, n BIGINT"
@@ -32,8 +32,9 @@ COUNT_SCHEMA = "src STRING, dst STRING, n BIGINT"
 def anchor_links(anchors: DataFrame) -> DataFrame:
     """``(anchor_id, src, dst)`` for anchors whose href names another page, repeats kept."""
     usable = anchors.where(F.col("src").isNotNull() & F.col("href").isNotNull())
-    resolved = usable.select("anchor_id", "src", href_target(F.col("href")).alias("dst"))
-    return resolved.where(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
+    target = F.explode(resolved_targets(F.array(F.col("href"))))
+    resolved = usable.select("anchor_id", "src", target.alias("dst"))
+    return resolved.where(F.col("dst") != F.col("src"))
 
 
 def supported_counts(anchors: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.functions.body_links import body_links
-from rankloom.functions.hrefs import href_target
+from rankloom.functions.hrefs import resolved_targets
 from rankloom.operators import graph as G
 from rankloom.operators.records import split_page_records
 
@@ -41,14 +41,14 @@ def graph_events(lines: DataFrame) -> DataFrame:
     records = split_page_records(lines, keep=())
     parsed = records.select("page", body_links(F.col("html")).getField("hrefs").alias("hrefs"))
 
-    def link_event(href: Column) -> Column:
-        return F.struct(F.lit("link").alias("kind"), F.col("page").alias("src"), href_target(href).alias("dst"))
+    def link_event(target: Column) -> Column:
+        return F.struct(F.lit("link").alias("kind"), F.col("page").alias("src"), target.alias("dst"))
 
     node_event = F.struct(F.lit("node").alias("kind"), F.col("page").alias("src"), F.lit("").alias("dst"))
-    events = parsed.select(F.explode(F.concat(F.array(node_event), F.transform("hrefs", link_event))).alias("e"))
+    link_events = F.transform(resolved_targets(F.col("hrefs")), link_event)
+    events = parsed.select(F.explode(F.concat(F.array(node_event), link_events)).alias("e"))
     flat = events.select("e.kind", "e.src", "e.dst")
-    keep = (F.col("kind") == "node") | (F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
-    return flat.where(keep)
+    return flat.where((F.col("kind") == "node") | (F.col("dst") != F.col("src")))
 
 
 def dump_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
