@@ -83,6 +83,7 @@ class RankRun:
     ranks: DataFrame  # (page, out_degree, rank)
     num_pages: int
     changes: DataFrame | None = None  # (step, l1_change, max_change, rank_sum), one row per step
+    samples: DataFrame | None = None  # (step, page, rank, delta) for a sample of pages per step
 
 
 def rank_graph(
@@ -94,6 +95,7 @@ def rank_graph(
     start_step: int = 0,
     prepared: tuple[DataFrame, int] | None = None,
     compact_ids: bool | None = None,
+    sample_rate: float | None = None,
 ) -> RankRun:
     """Rank ``(page, links[, rank])`` and optionally save text snapshots of every step.
 
@@ -102,6 +104,10 @@ def rank_graph(
     writes the start as ``output0``.  With ``track_changes`` the run also returns one
     row per step with the L1 and largest rank change and the rank total.
 
+    With ``sample_rate`` the run also returns, for every step, the new rank and its
+    change for a deterministic sample of pages (see ``sample_rank_deltas``); the
+    table is lazy and reads the per-step rank tables, so the loop does no extra work.
+
     ``compact_ids`` ranks by 64-bit page ids instead of names (see ``compact_graph``);
     by default it is used for graphs of more than ``COMPACT_IDS_MIN_PAGES`` pages,
     where the smaller per-step scans and shuffles outweigh the one-off mapping.
@@ -115,6 +121,8 @@ def rank_graph(
         id_table, names = R.compact_graph(table)
         prepared = (id_table, num_pages)
     history: list[R.StepStats] = []
+    sampled: list[DataFrame] = []
+    previous: list[DataFrame] = []
 
     def named(ranks: DataFrame) -> DataFrame:
         """``(page, links, out_degree, rank)`` with page names, from ranks keyed either way."""
@@ -128,6 +136,10 @@ def rank_graph(
             write_ranked(named(ranks), f"{snapshot_dir.rstrip('/')}/output{start_step + step}")
         if step > 0:
             history.append(stats)
+            if sample_rate is not None:
+                deltas = R.sample_rank_deltas(previous[-1], ranks, sample_rate)
+                sampled.append(deltas.select(F.lit(start_step + step).alias("step"), "page", "rank", "delta"))
+        previous[:] = [ranks]
 
     ranks = R.pagerank(adjacency, iterations, damping, on_step=on_step, prepared=prepared)
     if names is not None:
@@ -136,7 +148,15 @@ def rank_graph(
     if track_changes:
         rows = [(start_step + h.step, h.l1_change, h.max_change, h.rank_sum) for h in history]
         changes = ranks.sparkSession.createDataFrame(rows, CHANGES_SCHEMA)
-    return RankRun(ranks, num_pages, changes)
+    samples = None
+    if sampled:
+        samples = sampled[0]
+        for more in sampled[1:]:
+            samples = samples.unionByName(more)
+        if names is not None:
+            by_id = samples.withColumnRenamed("page", "page_id")
+            samples = by_id.join(names.select("page_id", "page"), "page_id").select("step", "page", "rank", "delta")
+    return RankRun(ranks, num_pages, changes, samples)
 
 
 def rank_dump(
@@ -150,14 +170,18 @@ def rank_dump(
 
     With ``work_dir`` it also leaves the job's files there: the adjacency in
     ``output``, the ranked graph after the start and each step in ``output0`` to
-    ``output10``, and the report in ``top100_Pages`` (one file, ``page   rank``).
+    ``output10``, the report in ``top100_Pages`` (one file, ``page   rank``), and the
+    per-step rank changes of a 0.2% sample of pages in ``rank_samples`` (Parquet).
     """
     adjacency = link_graph(parse_dump(lines))
     if work_dir is not None:
         adjacency = cut_lineage(adjacency)
         write_adjacency(adjacency, f"{work_dir.rstrip('/')}/output")
-    run = rank_graph(adjacency, iterations, damping, snapshot_dir=work_dir)
+    sample_rate = R.SAMPLE_RATE if work_dir is not None else None
+    run = rank_graph(adjacency, iterations, damping, snapshot_dir=work_dir, sample_rate=sample_rate)
     top = R.top_k_pages(run.ranks, k)
     if work_dir is not None:
         write_top_report(top, f"{work_dir.rstrip('/')}/top100_Pages")
+        if run.samples is not None:
+            run.samples.write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/rank_samples")
     return top, run.ranks

@@ -63,6 +63,8 @@ def test_whole_job_on_text_dump(spark, scratch, compressed):
     assert adjacency == ["A~~B~~C", "B~~C", "C~~A", "D", "E~~A"]
     for step in range(0, 11):
         assert spark.read.text(f"{work}/output{step}").count() == 5
+    samples = spark.read.parquet(f"{work}/rank_samples")
+    assert samples.columns == ["step", "page", "rank", "delta"]
 
     report = [l.value for l in spark.read.text(f"{work}/top100_Pages").collect()]
     assert len(report) == 5

@@ -185,3 +185,21 @@ def test_ranking_by_ids_equals_ranking_by_names(spark):
     for page, (degree, rank) in by_name.items():
         assert by_id[page][0] == degree
         assert by_id[page][1] == pytest.approx(rank, rel=1e-12)
+
+
+def test_per_step_samples_match_the_steps(spark):
+    # Made-up graph of 300 pages in a ring with chords; sampling every page checks the deltas.
+    names = [f"p{i}" for i in range(300)]
+    rows = [(n, [names[(i + 1) % 300], names[(i * 7) % 300]]) for i, n in enumerate(names)]
+    graph = spark.createDataFrame(rows, "page STRING, links ARRAY<STRING>")
+    steps = {}
+    for n in (1, 2, 3):
+        steps[n] = {r.page: r.rank for r in D.rank_graph(graph, iterations=n).ranks.collect()}
+    run = D.rank_graph(graph, iterations=3, sample_rate=1.0)
+    got = run.samples.collect()
+    assert sorted({r.step for r in got}) == [1, 2, 3]
+    for r in got:
+        before = steps[r.step - 1][r.page] if r.step > 1 else 1 / 300
+        assert r.rank == pytest.approx(steps[r.step][r.page], rel=1e-12)
+        assert r.delta == pytest.approx(steps[r.step][r.page] - before, abs=1e-15)
+    assert len(got) == 3 * 300
