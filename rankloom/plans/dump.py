@@ -30,7 +30,7 @@ COMPACT_IDS_MIN_PAGES = 5_000_000
 
 def parse_dump(lines: DataFrame) -> DataFrame:
     """``(line_id, page, well_formed, hrefs)`` for every record, checkpointed once."""
-    return cut_lineage(extract_body_links(split_page_records(lines)))
+    return cut_lineage(extract_body_links(split_page_records(lines)), "parsed")
 
 
 def dump_edges(parsed: DataFrame, node_count: int = -1) -> DataFrame:
@@ -175,7 +175,7 @@ def rank_dump(
     """
     adjacency = link_graph(parse_dump(lines))
     if work_dir is not None:
-        adjacency = cut_lineage(adjacency)
+        adjacency = cut_lineage(adjacency, "adjacency")
         write_adjacency(adjacency, f"{work_dir.rstrip('/')}/output")
     sample_rate = R.SAMPLE_RATE if work_dir is not None else None
     run = rank_graph(adjacency, iterations, damping, snapshot_dir=work_dir, sample_rate=sample_rate)

@@ -105,7 +105,7 @@ def pagerank_keep_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page, in_dump, rank)``: ranks when link targets outside the dump are kept as dangling pages."""
     parsed = D.parse_dump(_lines(spark, tables_dir))
     graph = G.adjacency_with_missing(G.distinct_pages(parsed), link_occurrences(parsed))
-    graph = cut_lineage(graph)
+    graph = cut_lineage(graph, "graph")
     run = D.rank_graph(graph.select("page", "links"))
     return run.ranks.join(graph.select("page", "in_dump"), "page").select("page", "in_dump", "rank")
 

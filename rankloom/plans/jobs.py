@@ -49,7 +49,7 @@ def _quarantine(lines: DataFrame, with_rank: bool, work_dir: str) -> None:
 
 def build_graph_files(spark: SparkSession, dump_path: str, adjacency_path: str) -> int:
     """Build the clean link graph of a dump folder, save it as adjacency text, return ``N``."""
-    adjacency = cut_lineage(link_graph(parse_dump(read_lines(spark, dump_path))))
+    adjacency = cut_lineage(link_graph(parse_dump(read_lines(spark, dump_path))), "adjacency")
     write_adjacency(adjacency, adjacency_path)
     return adjacency.count()
 

@@ -93,7 +93,7 @@ def attach_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _one_step(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    ranked = cut_lineage(_saved_ranks(spark, tables_dir))
+    ranked = cut_lineage(_saved_ranks(spark, tables_dir), "ranked")
     return ranked, R.pagerank_step(ranked)
 
 

@@ -2,9 +2,8 @@
 size-checked broadcasts.
 
 Jobs never pick a machine-local folder for their intermediate state.  Lineage is
-cut with reliable checkpoints in the folder the cluster names in
-``spark.checkpoint.dir``, so a lost executor only costs recomputation back to the
-last checkpoint.
+cut by writing tables into the folder the cluster names in ``spark.checkpoint.dir``,
+so a lost executor only costs recomputation back to the last written table.
 """
 
 from __future__ import annotations
@@ -49,14 +48,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return the re-read DataFrame.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet under the checkpoint folder and return it re-read.
 
-    The returned plan is a scan of the checkpoint files; it keeps the partitioning of
-    ``df``, so later joins on the same key do not shuffle it again.
+    Like a reliable checkpoint this cuts the lineage and survives lost executors, but
+    the files are columnar and compressed: later branches read only the columns they
+    use (the node set reads page names, not link arrays), and repeated names cost
+    little thanks to dictionary encoding.  The folder name is unique to this call.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/rankloom_{label}_{uuid.uuid4().hex[:16]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_bounded(df: DataFrame, row_count: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
