@@ -2,7 +2,7 @@
 extraction, and rank text handling."""
 
 from rankloom.functions.body_links import body_links, parse_body_hrefs
-from rankloom.functions.hrefs import decode_href, href_target, link_target
+from rankloom.functions.hrefs import decode_href, href_target, link_target, resolved_targets
 from rankloom.functions.numbers import format_rank, parse_rank
 
 __all__ = [
@@ -13,4 +13,5 @@ __all__ = [
     "link_target",
     "parse_body_hrefs",
     "parse_rank",
+    "resolved_targets",
 ]

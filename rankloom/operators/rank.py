@@ -110,8 +110,8 @@ def pagerank_step(ranked: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     ``N`` and the dangling mass ``D`` (same vector, no lag) are taken with one
     aggregate; ``in_sum`` is the rank a page receives (as :func:`sum_inbound`, summed
-    per link occurrence) and 0 for pages that receive nothing.  For many steps use :func:`pagerank`, which keeps the graph in
-    place between steps.
+    per link occurrence) and 0 for pages that receive nothing.  For many steps use
+    :func:`pagerank`, which keeps the graph in place between steps.
     """
     totals = dangling_summary(ranked).first()
     num_pages = int(totals["num_pages"])
