@@ -28,14 +28,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder, taking it from the session settings.
+    """Return the shared folder for intermediate tables, as the session names it.
 
-    The folder must be on storage that every executor shares.  Nothing here invents
-    one: when neither the context nor ``spark.checkpoint.dir`` names a folder, the
-    job stops with an explanation.
+    It is the context's checkpoint folder when one is set, else the
+    ``spark.checkpoint.dir`` setting (which also works without a local SparkContext,
+    e.g. over Spark Connect).  The folder must be on storage that every executor
+    shares.  Nothing here invents one: without it the job stops with an explanation.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,8 +47,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "No checkpoint folder: set spark.checkpoint.dir to a folder on shared "
             "storage (HDFS, S3, ...) so iterative jobs can cut their lineage."
         )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return configured
 
 
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
