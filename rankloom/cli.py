@@ -5,7 +5,7 @@
     python -m rankloom rank-graph   GRAPH_DIR WORK_DIR [--iterations 10] [--top 101]
     python -m rankloom resume       RANKS_DIR WORK_DIR --saved-step 7 [--final-step 10]
     python -m rankloom top-report   RANKS_DIR WORK_DIR [--top 101]
-    python -m rankloom stream-dump  LANDING_DIR EVENTS_DIR STATE_DIR
+    python -m rankloom stream-dump  LANDING_DIR GRAPH_DIR STATE_DIR
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory,
 shuffle partitions and ``spark.checkpoint.dir`` (a folder on shared storage, needed
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--top", type=int, default=TOP_K)
     stream = commands.add_parser("stream-dump")
     stream.add_argument("landing_dir")
-    stream.add_argument("events_dir")
+    stream.add_argument("graph_dir")
     stream.add_argument("state_dir")
     resume = commands.add_parser("resume")
     resume.add_argument("input")
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         top_report_files(spark, args.input, args.work_dir, k=args.top)
     elif args.command == "stream-dump":
         lines = dump_file_stream(spark, args.landing_dir)
-        start_dump_graph_stream(lines, args.events_dir, args.state_dir).awaitTermination()
+        start_dump_graph_stream(lines, args.graph_dir, args.state_dir).awaitTermination()
     elif args.command == "rank-dump":
         rank_dump_files(spark, args.input, args.work_dir, iterations=args.iterations, k=args.top)
     elif args.command == "rank-graph":
