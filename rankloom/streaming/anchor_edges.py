@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.functions.hrefs import resolved_targets
 from rankloom.operators.graph import drop_missing_targets
+from rankloom.streaming.dump_graph import last_committed_batch
 
 COUNT_SCHEMA = "src STRING, dst STRING, n BIGINT"
 
@@ -78,10 +79,15 @@ def start_anchor_edge_stream(
     return writer.start()
 
 
-def current_edge_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(src, dst, n_anchors)`` summed over all completed batches."""
+def current_edge_counts(spark: SparkSession, table_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """``(src, dst, n_anchors)`` summed over all completed batches.
+
+    While the stream runs, pass its ``checkpoint_dir`` so only committed batches count.
+    """
     try:
         partial = spark.read.schema(COUNT_SCHEMA + ", batch BIGINT").parquet(table_dir)
+        if checkpoint_dir:
+            partial = partial.where(F.col("batch") <= last_committed_batch(spark, checkpoint_dir))
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             partial = spark.createDataFrame([], COUNT_SCHEMA)

@@ -56,8 +56,23 @@ def dump_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing_dir)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of the ``batch=<id>`` folders under ``path`` (only ids below ``before`` if given)."""
+def last_committed_batch(spark: SparkSession, checkpoint_dir: str) -> int:
+    """Id of the newest micro-batch a stream has committed, -1 before the first."""
+    try:
+        commits = spark.read.text(f"{checkpoint_dir.rstrip('/')}/commits")
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return -1
+        raise
+    names = commits.select(F.col("_metadata.file_name").alias("name")).where(F.col("name").rlike(r"^[0-9]+$"))
+    row = names.agg(F.max(F.col("name").cast("bigint")).alias("last")).first()
+    return -1 if row is None or row["last"] is None else int(row["last"])
+
+
+def _read_batches(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, upto: int | None = None
+) -> DataFrame:
+    """Rows of the ``batch=<id>`` folders under ``path``, ids below ``before`` or up to ``upto``."""
     try:
         rows = spark.read.schema(schema + ", batch BIGINT").parquet(path)
     except Exception as error:
@@ -66,6 +81,8 @@ def _read_batches(spark: SparkSession, path: str, schema: str, before: int | Non
         raise
     if before is not None:
         rows = rows.where(F.col("batch") < before)
+    if upto is not None:
+        rows = rows.where(F.col("batch") <= upto)
     return rows.drop("batch")
 
 
@@ -119,9 +136,14 @@ def start_dump_graph_stream(
     return writer.start()
 
 
-def current_adjacency(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(page, links)`` of the graph as of the last completed batch."""
+def current_adjacency(spark: SparkSession, table_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """``(page, links)`` of the graph as of the last completed batch.
+
+    While the stream runs, pass its ``checkpoint_dir``: only committed batches are
+    read then, so a batch being written is never seen half done.
+    """
     root = table_dir.rstrip("/")
-    nodes = _read_batches(spark, f"{root}/nodes", NODE_SCHEMA)
-    edges = _read_batches(spark, f"{root}/edges", LINK_SCHEMA)
+    upto = last_committed_batch(spark, checkpoint_dir) if checkpoint_dir else None
+    nodes = _read_batches(spark, f"{root}/nodes", NODE_SCHEMA, upto=upto)
+    edges = _read_batches(spark, f"{root}/edges", LINK_SCHEMA, upto=upto)
     return G.build_adjacency(nodes, edges)

@@ -122,6 +122,12 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     land(2, lines[:1])
     run()
     final = {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/events").collect()}
+    from rankloom.streaming.dump_graph import last_committed_batch
+
+    assert last_committed_batch(spark, f"{scratch}/state") == 2
+    committed = current_adjacency(spark, f"{scratch}/events", f"{scratch}/state").collect()
+    assert {r.page: list(r.links) for r in committed} == final
+    assert last_committed_batch(spark, f"{scratch}/no-such-stream") == -1
     batch = {r.page: list(r.links) for r in D.link_graph(D.parse_dump(spark.createDataFrame([(v,) for v in DUMP], schema))).collect()}
     assert final == batch
 
