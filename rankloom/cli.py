@@ -6,6 +6,7 @@
     python -m rankloom resume       RANKS_DIR WORK_DIR --saved-step 7 [--final-step 10]
     python -m rankloom top-report   RANKS_DIR WORK_DIR [--top 101]
     python -m rankloom stream-dump  LANDING_DIR GRAPH_DIR STATE_DIR
+    python -m rankloom compact-stream GRAPH_DIR STATE_DIR
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory,
 shuffle partitions and ``spark.checkpoint.dir`` (a folder on shared storage, needed
@@ -27,7 +28,7 @@ from rankloom.plans.jobs import (
     resume_from_snapshot,
     top_report_files,
 )
-from rankloom.streaming.dump_graph import dump_file_stream, start_dump_graph_stream
+from rankloom.streaming.dump_graph import compact_graph_tables, dump_file_stream, start_dump_graph_stream
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -50,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("landing_dir")
     stream.add_argument("graph_dir")
     stream.add_argument("state_dir")
+    compact = commands.add_parser("compact-stream")
+    compact.add_argument("graph_dir")
+    compact.add_argument("state_dir")
     resume = commands.add_parser("resume")
     resume.add_argument("input")
     resume.add_argument("work_dir")
@@ -66,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream-dump":
         lines = dump_file_stream(spark, args.landing_dir)
         start_dump_graph_stream(lines, args.graph_dir, args.state_dir).awaitTermination()
+    elif args.command == "compact-stream":
+        print(compact_graph_tables(spark, args.graph_dir, args.state_dir))
     elif args.command == "rank-dump":
         rank_dump_files(spark, args.input, args.work_dir, iterations=args.iterations, k=args.top)
     elif args.command == "rank-graph":

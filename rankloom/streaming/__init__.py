@@ -7,14 +7,23 @@ from rankloom.streaming.anchor_edges import (
     start_anchor_edge_stream,
     supported_counts,
 )
-from rankloom.streaming.dump_graph import current_adjacency, dump_file_stream, graph_events, start_dump_graph_stream
+from rankloom.streaming.dump_graph import (
+    compact_graph_tables,
+    current_adjacency,
+    dump_file_stream,
+    graph_events,
+    last_committed_batch,
+    start_dump_graph_stream,
+)
 
 __all__ = [
     "anchor_links",
+    "compact_graph_tables",
     "current_adjacency",
     "current_edge_counts",
     "dump_file_stream",
     "graph_events",
+    "last_committed_batch",
     "start_anchor_edge_stream",
     "start_dump_graph_stream",
     "supported_counts",

@@ -70,9 +70,14 @@ def last_committed_batch(spark: SparkSession, checkpoint_dir: str) -> int:
 
 
 def _read_batches(
-    spark: SparkSession, path: str, schema: str, before: int | None = None, upto: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    before: int | None = None,
+    upto: int | None = None,
+    after: int | None = None,
 ) -> DataFrame:
-    """Rows of the ``batch=<id>`` folders under ``path``, ids below ``before`` or up to ``upto``."""
+    """Rows of the ``batch=<id>`` folders under ``path`` with ``after < id < before``, ``id <= upto``."""
     try:
         rows = spark.read.schema(schema + ", batch BIGINT").parquet(path)
     except Exception as error:
@@ -83,9 +88,71 @@ def _read_batches(
         rows = rows.where(F.col("batch") < before)
     if upto is not None:
         rows = rows.where(F.col("batch") <= upto)
+    if after is not None:
+        rows = rows.where(F.col("batch") > after)
     return rows.drop("batch")
 
 
+GRAPH_TABLES = {"nodes": NODE_SCHEMA, "edges": LINK_SCHEMA, "pending": LINK_SCHEMA}
+
+
+def latest_base(spark: SparkSession, table_dir: str) -> int | None:
+    """Newest batch id folded into a complete ``base-<id>`` folder, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir.rstrip("/"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (name.startswith("base-") and name[5:].isdigit()):
+            continue
+        done = all(
+            fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}/{table}/_SUCCESS"))
+            for table in GRAPH_TABLES
+        )
+        if done and (best is None or int(name[5:]) > best):
+            best = int(name[5:])
+    return best
+
+
+def _read_graph_table(
+    spark: SparkSession, table_dir: str, table: str, before: int | None = None, upto: int | None = None
+) -> DataFrame:
+    """A graph table: the newest compacted base plus the batch folders written after it."""
+    root = table_dir.rstrip("/")
+    schema = GRAPH_TABLES[table]
+    base = latest_base(spark, root)
+    if upto is not None and base is not None and base > upto:
+        base = None
+    rows = _read_batches(spark, f"{root}/{table}", schema, before=before, upto=upto, after=base)
+    if base is None:
+        return rows
+    return spark.read.schema(schema).parquet(f"{root}/base-{base}/{table}").unionByName(rows)
+
+
+def compact_graph_tables(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> int:
+    """Fold every committed batch into a ``base-<id>`` folder; returns that id (-1: nothing).
+
+    Nodes and edges are copied as they are; pending links whose target has become a
+    node are left out, so later batches scan only links still waiting.  Readers and
+    the running stream switch to the newest complete base and skip the batch folders
+    it covers; those folders are left in place.  Safe to run while the stream runs.
+    """
+    root = table_dir.rstrip("/")
+    upto = last_committed_batch(spark, checkpoint_dir)
+    if upto < 0:
+        return -1
+    nodes = _read_graph_table(spark, root, "nodes", upto=upto)
+    edges = _read_graph_table(spark, root, "edges", upto=upto)
+    pending = _read_graph_table(spark, root, "pending", upto=upto)
+    waiting = pending.join(nodes.select(F.col("page").alias("dst")), "dst", "left_anti").select("src", "dst")
+    for table, rows in (("nodes", nodes), ("edges", edges), ("pending", waiting)):
+        rows.write.mode("overwrite").parquet(f"{root}/base-{upto}/{table}")
+    return upto
+
+
 def apply_graph_events(events: DataFrame, table_dir: str, batch_id: int) -> None:
     """Fold one batch of first-seen events into the ``nodes``, ``edges`` and ``pending`` tables."""
     spark = events.sparkSession
@@ -94,14 +161,14 @@ def apply_graph_events(events: DataFrame, table_dir: str, batch_id: int) -> None
     try:
         new_nodes = events.where(F.col("kind") == "node").select(F.col("src").alias("page"))
         new_nodes.write.mode("overwrite").parquet(f"{root}/nodes/batch={batch_id}")
-        nodes = _read_batches(spark, f"{root}/nodes", NODE_SCHEMA)
+        nodes = _read_graph_table(spark, root, "nodes")
         links = events.where(F.col("kind") == "link").select("src", "dst")
         names = nodes.select(F.col("page").alias("dst"))
         links.join(names, "dst", "left_anti").select("src", "dst").write.mode("overwrite").parquet(
             f"{root}/pending/batch={batch_id}"
         )
         arrived = links.join(names, "dst", "left_semi")
-        earlier = _read_batches(spark, f"{root}/pending", LINK_SCHEMA, before=batch_id)
+        earlier = _read_graph_table(spark, root, "pending", before=batch_id)
         resolved = earlier.join(new_nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
         edges = arrived.select("src", "dst").unionByName(resolved.select("src", "dst"))
         edges.write.mode("overwrite").parquet(f"{root}/edges/batch={batch_id}")
@@ -144,6 +211,6 @@ def current_adjacency(spark: SparkSession, table_dir: str, checkpoint_dir: str |
     """
     root = table_dir.rstrip("/")
     upto = last_committed_batch(spark, checkpoint_dir) if checkpoint_dir else None
-    nodes = _read_batches(spark, f"{root}/nodes", NODE_SCHEMA, upto=upto)
-    edges = _read_batches(spark, f"{root}/edges", LINK_SCHEMA, upto=upto)
+    nodes = _read_graph_table(spark, root, "nodes", upto=upto)
+    edges = _read_graph_table(spark, root, "edges", upto=upto)
     return G.build_adjacency(nodes, edges)
