@@ -179,12 +179,17 @@ def _write_ranks(ranks: DataFrame, step: int) -> tuple[DataFrame, StepStats]:
 StepHook = Callable[[int, DataFrame, StepStats], None]
 
 
-def prepare_graph(graph: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``(page, links[, rank])`` as a page-bucketed table and count its pages."""
+def prepare_graph(graph: DataFrame, partitioned: bool = False) -> tuple[DataFrame, int]:
+    """Write ``(page, links[, rank])`` as a page-bucketed table and count its pages.
+
+    ``partitioned`` says the graph already arrives hash-partitioned by page (as the
+    output of :func:`~rankloom.operators.graph.build_adjacency` does), which saves a
+    full shuffle of the graph before the write.
+    """
     cols = ["page", "links", F.size("links").alias("out_degree")]
     if "rank" in graph.columns:
         cols.append("rank")
-    table = bucketed_table(graph.select(*cols), "page", "graph")
+    table = bucketed_table(graph.select(*cols), "page", "graph", partitioned=partitioned)
     return table, table.count()
 
 

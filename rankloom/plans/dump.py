@@ -96,6 +96,7 @@ def rank_graph(
     prepared: tuple[DataFrame, int] | None = None,
     compact_ids: bool | None = None,
     sample_rate: float | None = None,
+    partitioned: bool = False,
 ) -> RankRun:
     """Rank ``(page, links[, rank])`` and optionally save text snapshots of every step.
 
@@ -108,11 +109,14 @@ def rank_graph(
     change for a deterministic sample of pages (see ``sample_rank_deltas``); the
     table is lazy and reads the per-step rank tables, so the loop does no extra work.
 
+    ``partitioned`` says ``adjacency`` is already hash-partitioned by page (as
+    :func:`link_graph` output is), which saves a shuffle of the graph.
+
     ``compact_ids`` ranks by 64-bit page ids instead of names (see ``compact_graph``);
     by default it is used for graphs of more than ``COMPACT_IDS_MIN_PAGES`` pages,
     where the smaller per-step scans and shuffles outweigh the one-off mapping.
     """
-    prepared = prepared if prepared is not None else R.prepare_graph(adjacency)
+    prepared = prepared if prepared is not None else R.prepare_graph(adjacency, partitioned)
     table, num_pages = prepared
     if compact_ids is None:
         compact_ids = num_pages > COMPACT_IDS_MIN_PAGES
@@ -178,7 +182,9 @@ def rank_dump(
         adjacency = cut_lineage(adjacency, "adjacency")
         write_adjacency(adjacency, f"{work_dir.rstrip('/')}/output")
     sample_rate = R.SAMPLE_RATE if work_dir is not None else None
-    run = rank_graph(adjacency, iterations, damping, snapshot_dir=work_dir, sample_rate=sample_rate)
+    run = rank_graph(
+        adjacency, iterations, damping, snapshot_dir=work_dir, sample_rate=sample_rate, partitioned=work_dir is None
+    )
     top = R.top_k_pages(run.ranks, k)
     if work_dir is not None:
         write_top_report(top, f"{work_dir.rstrip('/')}/top100_Pages")

@@ -86,7 +86,7 @@ def graph_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page, out_degree, rank)``: every page's rank after ten PageRank steps."""
     adjacency = D.link_graph(D.parse_dump(_lines(spark, tables_dir)))
-    return D.rank_graph(adjacency).ranks.select("page", "out_degree", "rank")
+    return D.rank_graph(adjacency, partitioned=True).ranks.select("page", "out_degree", "rank")
 
 
 def rank_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def rank_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_deltas_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(step, l1_change, max_change, rank_sum)``: how far ranks move at each step."""
     adjacency = D.link_graph(D.parse_dump(_lines(spark, tables_dir)))
-    return D.rank_graph(adjacency, track_changes=True).changes
+    return D.rank_graph(adjacency, track_changes=True, partitioned=True).changes
 
 
 def pagerank_keep_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
