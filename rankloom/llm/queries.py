@@ -7,15 +7,20 @@ of its input.  Tokenizer files are looked up in the folder named by ``TOKENIZER_
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm.exact_dedup import exact_duplicates
+from rankloom.llm.id_files import read_token_ids, write_token_ids
+from rankloom.llm.packing import pack, token_pieces
 from rankloom.llm.token_counts import token_counts
+from rankloom.session import ensure_checkpoint_dir
 from rankloom.sources.text import read_table
 
 CONTEXT_TOKENS = 4096
+SEQUENCE_TOKENS = 1024
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,3 +40,26 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)``: which identical text stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids_crc32)``: the corpus as files of token ids, read back.
+
+    The files stay in the session's checkpoint folder.
+    """
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token_ids/{uuid.uuid4().hex}"
+    write_token_ids(read_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_token_ids(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(documents: DataFrame) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``: training sequences of 1024 tokens."""
+    pieces = token_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_TOKENS)
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(checked, SEQUENCE_TOKENS)
+
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in :func:`packed_sequences`."""
+    return packed_sequences(read_table(spark, tables_dir, "documents"))
