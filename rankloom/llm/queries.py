@@ -9,18 +9,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm.exact_dedup import exact_duplicates
 from rankloom.llm.id_files import read_token_ids, write_token_ids
+from rankloom.llm.language import LanguageModel, predict_languages, train_language_model
 from rankloom.llm.packing import pack, token_pieces
 from rankloom.llm.token_counts import token_counts
+from rankloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from rankloom.session import ensure_checkpoint_dir
 from rankloom.sources.text import read_table
 
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 1024
+TOXIC_SCORE = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,3 +66,33 @@ def packed_sequences(documents: DataFrame) -> DataFrame:
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in :func:`packed_sequences`."""
     return packed_sequences(read_table(spark, tables_dir, "documents"))
+
+
+def fold(folds: int, key: str = "doc_id") -> Column:
+    """A document's fold, from 0, by its id alone: some folds are held out from training."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> LanguageModel:
+    """The language model of a folder's ``documents``, learned from all folds of four but the third."""
+    documents = read_table(spark, tables_dir, "documents")
+    return train_language_model(documents.where(fold(4) != 2))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, held_out, lang_pred, score)``: the language of every whole text."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", (fold(4) == 2).alias("held_out"), "text")
+    return predict_languages(documents, language_model(spark, tables_dir)).drop("text")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """The toxicity model of a folder's ``labels``, learned from all folds of three but the second."""
+    labels = read_table(spark, tables_dir, "labels").where(fold(3) != 1)
+    return train_toxicity_model(read_table(spark, tables_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, held_out, score, predicted)``: how likely each whole text is toxic."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", (fold(3) == 1).alias("held_out"), "text")
+    scored = score_toxicity(documents, toxicity_model(spark, tables_dir)).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))

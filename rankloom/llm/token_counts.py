@@ -12,7 +12,6 @@ No word is ever shuffled, so the job is one scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rankloom.llm.text_units import Units, WordCache, byte_set, sliced, utf8_parts
+from rankloom.llm.text_columns import with_text_columns
+from rankloom.llm.text_units import Units, WordCache, byte_set, utf8_parts
 
 SPACE = byte_set(b" ")
 # The model writes a space as this character, so a text that holds it is counted whole.
@@ -92,22 +93,13 @@ def token_counts(documents: DataFrame, model: str, text: str = "text", to: str =
     A null text counts as empty, and an empty text has no tokens.  Begin and end tokens
     are not added, and strings such as ``<s>`` inside a text are ordinary text.  Every
     row gives one row, repeated rows too; an empty table gives an empty one.  ``to``
-    must not be a column of ``documents`` besides ``text``.
+    must not be a column already.
     """
-    kept = documents.drop(text)
-    if to in kept.columns:
-        raise ValueError(f"the table already has a column {to}")
     words, counts = frequent_word_counts(documents, model, text)
     shared = documents.sparkSession.sparkContext.broadcast((words, np.array([*counts, 0], np.int32)))
-    names = kept.columns
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = piece_counter(model)
-        frequent, frequent_counts = pa.array(shared.value[0], pa.large_binary()), shared.value[1]
-        for batch in sliced(batches, text):
-            found = counter.count(batch.column(batch.schema.get_field_index(text)), frequent, frequent_counts)
-            columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.int64())], names=[*names, to])
-
-    schema = kept.schema.add(to, "long")
-    return documents.mapInArrow(count, schema)
+
+    def count(texts: pa.Array) -> list[pa.Array]:
+        words, counts = shared.value
+        return [pa.array(piece_counter(model).count(texts, pa.array(words, pa.large_binary()), counts))]
+
+    return with_text_columns(documents, text, count, StructType().add(to, "long"), keep_text=False)
