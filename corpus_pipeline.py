@@ -1,25 +1,62 @@
-"""Clean a corpus for training in a fixed order of stages.
+"""Clean a corpus and pack it for training, in a fixed order of stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on every row its predecessor
-kept.  Its result is written as Parquet and read again as the next stage's input.
+kept.  Its result is written as Parquet and read again as the next stage's input.  All
+but the last return the columns of ``documents`` unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankloom.llm.exact_dedup import drop_exact_duplicates
+from rankloom.llm.language import UNDETERMINED, predict_languages
+from rankloom.llm.near_dedup import near_duplicates
+from rankloom.llm.queries import TOXIC_SCORE, language_model, packed_sequences, toxicity_model
+from rankloom.llm.toxicity import score_toxicity
 from rankloom.session import cut_lineage
 from rankloom.sources.text import read_table
 
+# Below this no language stands out, as in a text of symbols.
+LEAST_LANGUAGE_SCORE = 0.35
+
+
+def without_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose whole text scores below the toxicity threshold."""
+    scored = score_toxicity(docs, toxicity_model(spark, tables_dir), to="_toxicity")
+    return scored.where(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
+
+
+def in_a_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents written in some language that the table ``documents`` teaches."""
+    found = predict_languages(docs, language_model(spark, tables_dir))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(known).select(*docs.columns)
+
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of identical texts, the document with the largest ``doc_id``."""
     return drop_exact_duplicates(docs)
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of near-duplicate documents, the one with the smallest ``doc_id``."""
+    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
+def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences."""
+    return packed_sequences(docs)
+
+
 STAGES = [
+    ("toxicity", without_toxic_texts),
+    ("language", in_a_known_language),
     ("exact_dedup", one_of_each_text),
+    ("near_dedup", one_of_each_group),
+    ("packing", in_sequences),
 ]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rankloom.llm.exact_dedup import exact_duplicates
 from rankloom.llm.id_files import read_token_ids, write_token_ids
 from rankloom.llm.language import LanguageModel, predict_languages, train_language_model
+from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, token_pieces
 from rankloom.llm.token_counts import token_counts
 from rankloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -96,3 +97,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", (fold(3) == 1).alias("held_out"), "text")
     scored = score_toxicity(documents, toxicity_model(spark, tables_dir)).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)``: groups of near-duplicate documents."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
