@@ -11,8 +11,10 @@ their sets overlap by at least 75 % of their union, and groups are connected com
    with the smallest one only, so a bucket of n nodes gives n - 1 pairs.
 3. **Confirmation.**  The exact overlap of the full sets decides about every pair.
 4. **The rest.**  Where a bucket still holds nodes of several components, a link between
-   two outer points of a star may be missing.  Those nodes' signatures are compared with
-   each other in blocks, and likely pairs are confirmed like the others.
+   two outer points of a star may be missing.  Each node there is paired with the most
+   similar one of another component, by their signatures, and those pairs are confirmed
+   like the others.  This is repeated until no link is found, so it adds one pair per node
+   and bucket at a time, never all pairs of a bucket.
 """
 
 from __future__ import annotations
@@ -148,11 +150,12 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.where(F.when(sized, both * 100 >= union * LEAST_OVERLAP).otherwise(False)).select("a", "b")
 
 
-def likely_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of different components in a bucket that share at least ``LEAST_BANDS`` bands.
+def outside_partners(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``: each node with the most similar one of another component in its bucket.
 
     ``members``: ``bucket``, ``size`` (nodes in it), ``node``, ``component``, ``n_shingles``
-    and ``bands``.  A large bucket is cut into blocks, and every two of them meet in a task.
+    and ``bands``.  Similar is who shares most bands, at least ``LEAST_BANDS``; of equals the
+    smaller node.  A large bucket is cut into blocks, and every two of them meet in a task.
     """
     blocks = F.ceil(F.col("size") / BLOCK_NODES)
     own = F.pmod(F.xxhash64("node"), blocks)
@@ -166,17 +169,19 @@ def likely_pairs(members: DataFrame) -> DataFrame:
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
+        group = group.sort_by("node").combine_chunks()
         node, component, size = (group[c].to_numpy() for c in ("node", "component", "n_shingles"))
         bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-        for i in range(len(node) - 1):
-            later = slice(i + 1, None)
-            near = np.minimum(size[i], size[later]) * 100 >= np.maximum(size[i], size[later]) * LEAST_OVERLAP
-            rest = np.flatnonzero(near & (component[later] != component[i])) + i + 1
-            rest = rest[(bands[rest] == bands[i]).sum(axis=1) >= LEAST_BANDS]
-            found.append(np.stack([np.minimum(node[rest], node[i]), np.maximum(node[rest], node[i])], axis=1))
-        pairs = np.concatenate(found)
+        found = []
+        for i in range(len(node)):
+            near = np.minimum(size[i], size) * 100 >= np.maximum(size[i], size) * LEAST_OVERLAP
+            rest = np.flatnonzero(near & (component != component[i]))
+            if len(rest):
+                common = (bands[rest] == bands[i]).sum(axis=1)
+                best = int(np.argmax(common))
+                if common[best] >= LEAST_BANDS:
+                    found.append(sorted((int(node[i]), int(node[rest[best]]))))
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
@@ -210,22 +215,22 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     )
     copies = usable.join(nodes.select("set_id", "node"), "set_id").where("key != node").select("node", "key").toDF("a", "b")
     links = cut_lineage(confirmed_links(stars, rows), "links")
-    found = cut_lineage(connected_components(links), "components")
-
-    placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    found = connected_components(links)
     # A bucket of two is settled: its only pair was a star.
-    shared = placed.select(F.explode("bands").alias("bucket"), "node", "component").join(centers.where("size > 2"), "bucket")
-    mixed_buckets = cut_lineage(
-        shared.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"),
-        "mixed",
-    ).select("bucket", "size")
-    members = (
-        placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "bands")
-        .join(mixed_buckets, "bucket")
-    )
-    rest = cut_lineage(likely_pairs(members), "pairs")
-    links = links.union(confirmed_links(rest, rows)).union(copies)
-    component = cut_lineage(connected_components(links), "components").select(F.col("node").alias("key"), "component")
+    crowded = centers.where("size > 2").select("bucket", "size")
+    while True:
+        placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        shared = placed.select(F.explode("bands").alias("bucket"), "component").join(crowded, "bucket")
+        several = shared.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        crowded = cut_lineage(several.where("low != high").select("bucket", "size"), "crowded")
+        members = placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "bands")
+        partners = cut_lineage(outside_partners(members.join(crowded, "bucket")), "partners")
+        links = cut_lineage(confirmed_links(partners, rows), "links")
+        if links.isEmpty():
+            break
+        found = connected_components(links.union(found))
+    copies = usable.join(nodes.select("set_id", "node"), "set_id").where("key != node").select("key", "node")
+    component = connected_components(found.union(copies).toDF("a", "b")).withColumnRenamed("node", "key")
     joined = signed.select("key", "n_shingles").join(component, "key", "left")
     component_id = F.coalesce("component", "key")
     return joined.select(

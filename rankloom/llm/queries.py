@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from rankloom.llm.exact_dedup import exact_duplicates
 from rankloom.llm.id_files import read_token_ids, write_token_ids
 from rankloom.llm.language import LanguageModel, predict_languages, train_language_model
+from rankloom.llm.licenses import license_notices
 from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, token_pieces
+from rankloom.llm.piece_codec import decode_pieces, encode_pieces
 from rankloom.llm.token_counts import token_counts
+from rankloom.llm.top_products import scaled, top_products, usable
 from rankloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from rankloom.session import ensure_checkpoint_dir
 from rankloom.sources.text import read_table
@@ -102,3 +105,30 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``: groups of near-duplicate documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: for each 100th embedding, the ten most similar others."""
+    embeddings = read_table(spark, tables_dir, "embeddings").where(usable("embedding"))
+    vectors = embeddings.select("vec_id", scaled("embedding").alias("vector"))
+    return top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, license, contained, first_word)``: the licenses that documents name."""
+    return license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, n_pieces, ids_crc32, restored)``: every text encoded to SentencePiece ids and decoded again.
+
+    ``restored`` says whether the decoded text is the original one.
+    """
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )

@@ -41,9 +41,9 @@ def sliced(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 def utf8_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(data, offsets)``: the bytes of all texts in a row, and where each begins; null is empty."""
+    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null("")
-    texts = texts.cast(pa.large_string())
+        texts = texts.fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if len(texts) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
