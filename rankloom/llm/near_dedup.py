@@ -41,8 +41,9 @@ BAND_BINS = 4
 BANDS = BINS // BAND_BINS
 # Nodes of one bucket that are compared with each other in one task.
 BLOCK_NODES = 1000
-# Two sets that overlap by 75 % share fewer bands than this with a probability of 1 in 12,000.
-LEAST_BANDS = 2
+# Of two sets that overlap by 75 %, 96 bins agree on average, give or take 5.  Fewer than
+# this many agree with a probability of about one in a million.
+LEAST_BINS = 72
 
 BLANKS = b" \t\n\v\f\r"
 SEPARATORS = byte_set(BLANKS)
@@ -87,8 +88,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """(sets, BANDS): the buckets of each non-empty set."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``(keys, sketches)``: the BANDS buckets of each non-empty set, and one byte of each bin."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
     place = np.repeat(np.arange(len(sets)) * BINS, sizes) + (flat >> np.uint64(64 - BIN_BITS)).astype(np.int64)
@@ -109,7 +110,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
     for i in range(BAND_BINS):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + bins[:, :, i])
-    return keys.view(np.int64)
+    return keys.view(np.int64), (mixed(dense) >> np.uint64(56)).astype(np.uint8)
 
 
 def long_lists(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
@@ -120,14 +121,16 @@ def long_lists(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
 
 
 def with_signatures(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` without ``text``, with ``n_shingles``, ``set_id`` (equal for equal sets) and ``bands``."""
+    """``documents`` without ``text``, with ``n_shingles``, ``set_id`` (equal for equal sets), ``bands`` and ``sketch``."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts)
         ids = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.binary()), long_lists(band_keys(sets))]
+        keys, sketches = signatures(sets)
+        sizes = pa.array([len(s) for s in sets], pa.int64())
+        return [sizes, pa.array(ids, pa.binary()), long_lists(keys), pa.array([s.tobytes() for s in sketches], pa.binary())]
 
-    fields = StructType().add("n_shingles", "long").add("set_id", "binary").add("bands", ArrayType(LongType()))
+    fields = StructType().add("n_shingles", "long").add("set_id", "binary").add("bands", ArrayType(LongType())).add("sketch", "binary")
     return with_text_columns(documents, text, sign, fields, keep_text=False)
 
 
@@ -150,12 +153,30 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.where(F.when(sized, both * 100 >= union * LEAST_OVERLAP).otherwise(False)).select("a", "b")
 
 
+def sketch_rows(sketches: pa.Array) -> np.ndarray:
+    """The sketches of a batch as rows of bytes."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sketches agree in at least ``LEAST_BINS`` bins."""
+    first, second = nodes.select("node", "sketch").toDF("a", "one"), nodes.select("node", "sketch").toDF("b", "two")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = (sketch_rows(batch.column(2)) == sketch_rows(batch.column(3))).sum(axis=1) >= LEAST_BINS
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
+
+    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "one", "two")
+    return joined.mapInArrow(compare, "a long, b long")
+
+
 def outside_partners(members: DataFrame) -> DataFrame:
     """Pairs ``(a, b)``: each node with the most similar one of another component in its bucket.
 
     ``members``: ``bucket``, ``size`` (nodes in it), ``node``, ``component``, ``n_shingles``
-    and ``bands``.  Similar is who shares most bands, at least ``LEAST_BANDS``; of equals the
-    smaller node.  A large bucket is cut into blocks, and every two of them meet in a task.
+    and ``sketch``.  Similar is whose sketch agrees in most bins, at least ``LEAST_BINS``; of
+    equals the smaller node.  A large bucket is cut into blocks, and every two of them meet in a task.
     """
     blocks = F.ceil(F.col("size") / BLOCK_NODES)
     own = F.pmod(F.xxhash64("node"), blocks)
@@ -165,21 +186,21 @@ def outside_partners(members: DataFrame) -> DataFrame:
         .withColumn("other", other)
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
-        .select("bucket", "low", "high", "node", "component", "n_shingles", "bands")
+        .select("bucket", "low", "high", "node", "component", "n_shingles", "sketch")
     )
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("node").combine_chunks()
         node, component, size = (group[c].to_numpy() for c in ("node", "component", "n_shingles"))
-        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        sketch = sketch_rows(group["sketch"])
         found = []
         for i in range(len(node)):
             near = np.minimum(size[i], size) * 100 >= np.maximum(size[i], size) * LEAST_OVERLAP
             rest = np.flatnonzero(near & (component != component[i]))
             if len(rest):
-                common = (bands[rest] == bands[i]).sum(axis=1)
+                common = (sketch[rest] == sketch[i]).sum(axis=1)
                 best = int(np.argmax(common))
-                if common[best] >= LEAST_BANDS:
+                if common[best] >= LEAST_BINS:
                     found.append(sorted((int(node[i]), int(node[rest[best]]))))
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -193,8 +214,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     ``component_id`` is the smallest key that can be reached over links, and the document
     with that key is ``kept``.  Words are separated by ASCII white space, and A-Z count as
     a-z.  A text with fewer than five words is one shingle; a null text, or one without a
-    word, has none and is linked with nothing.  Rows with the same key count as one
-    document.  ``key`` is a whole number; a row without one is kept and has no component.
+    word, has none and is linked with nothing.  Rows that repeat a key
+    are each placed by their own text.  ``key`` is a whole number; a row without one is kept
+    and has no component.
     An empty table gives an empty result.  Other columns are not read.
     """
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -202,8 +224,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     usable = signed.where("key is not null and n_shingles > 0")
     nodes = cut_lineage(
         usable.groupBy("set_id")
-        .agg(F.min(F.struct("key", "n_shingles", "bands")).alias("least"))
-        .select("set_id", F.col("least.key").alias("node"), "least.n_shingles", "least.bands"),
+        .agg(F.min(F.struct("key", "n_shingles", "bands", "sketch")).alias("least"))
+        .select("set_id", F.col("least.key").alias("node"), "least.n_shingles", "least.bands", "least.sketch"),
         "nodes",
     )
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
@@ -213,9 +235,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         buckets.join(centers, "bucket").where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct(),
         "stars",
     )
-    copies = usable.join(nodes.select("set_id", "node"), "set_id").where("key != node").select("node", "key").toDF("a", "b")
-    links = cut_lineage(confirmed_links(stars, rows), "links")
-    found = connected_components(links)
+    likely = cut_lineage(likely_pairs(stars, nodes), "likely")
+    found = connected_components(confirmed_links(likely, rows))
     # A bucket of two is settled: its only pair was a star.
     crowded = centers.where("size > 2").select("bucket", "size")
     while True:
@@ -223,16 +244,15 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         shared = placed.select(F.explode("bands").alias("bucket"), "component").join(crowded, "bucket")
         several = shared.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         crowded = cut_lineage(several.where("low != high").select("bucket", "size"), "crowded")
-        members = placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "bands")
+        members = placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "sketch")
         partners = cut_lineage(outside_partners(members.join(crowded, "bucket")), "partners")
         links = cut_lineage(confirmed_links(partners, rows), "links")
         if links.isEmpty():
             break
         found = connected_components(links.union(found))
-    copies = usable.join(nodes.select("set_id", "node"), "set_id").where("key != node").select("key", "node")
-    component = connected_components(found.union(copies).toDF("a", "b")).withColumnRenamed("node", "key")
-    joined = signed.select("key", "n_shingles").join(component, "key", "left")
-    component_id = F.coalesce("component", "key")
+    of_set = nodes.select("set_id", "node").join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
+    joined = signed.select("key", "n_shingles", "set_id").join(of_set, "set_id", "left")
+    component_id = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
     return joined.select(
         F.col("key").alias(key),
         "n_shingles",
