@@ -6,7 +6,7 @@ declared (``&nbsp;``) is an error unless a DOCTYPE names an external DTD, which
 expat then leaves unread.  Any error makes the whole page malformed, and a
 malformed page contributes no links at all; it still stays a node of the graph.
 
-The body division is the first ``div`` (tag name in any case) whose attribute named
+A body division is a non-nested ``div`` (tag name in any case) whose attribute named
 exactly ``id`` has the value ``bodycontent`` in any case.  A nested division with the
 same id is an ordinary element.  Every element named ``a`` (any case) at any depth
 inside it contributes the value of its attribute named exactly ``href``.

@@ -30,8 +30,7 @@ def link_occurrences(parsed: DataFrame) -> DataFrame:
 
     ``src`` is the record's name as written; ``dst`` is the decoded file name.
     """
-    linked = parsed.where(F.size("hrefs") > 0)
-    return linked.select(F.col("page").alias("src"), F.explode(resolved_targets(F.col("hrefs"))).alias("dst"))
+    return parsed.select(F.col("page").alias("src"), F.explode(resolved_targets(F.col("hrefs"))).alias("dst"))
 
 
 def dedup_anchors(log: DataFrame) -> DataFrame:

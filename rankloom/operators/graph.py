@@ -10,9 +10,8 @@ Shuffle plan at scale:
   The aggregation combines map-side, so a page linked a million times from one
   source moves as one row per map task.
 * Only then are pairs matched against the node set on ``dst``.  In-degree is
-  heavily skewed, so this join either broadcasts the node set (when its row count
-  is known and bounded) or is a shuffled join whose hot partitions adaptive
-  execution splits.
+  heavily skewed, so callers pass the node set as a written table: both sides of the
+  join are then plain shuffles, and adaptive execution splits the hot partitions.
 * Adjacency lists are grouped by ``src``; the node table is grouped by ``page``
   with the same partition count, so their join needs no further exchange.
 """
@@ -22,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.session import broadcast_if_bounded
-
 
 def _no_links() -> F.Column:
     return F.array().cast("array<string>")
@@ -53,9 +50,9 @@ def occurrence_counts(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def flag_targets(pairs: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+def flag_targets(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``is_node`` to every ``(src, dst, ...)`` pair: whether ``dst`` is a node."""
-    names = broadcast_if_bounded(nodes.select(F.col("page").alias("_node")), node_count)
+    names = nodes.select(F.col("page").alias("_node"))
     joined = pairs.join(names, pairs["dst"] == names["_node"], "left")
     return joined.withColumn("is_node", F.col("_node").isNotNull()).drop("_node")
 
@@ -73,24 +70,24 @@ def dedup_links(links: DataFrame) -> DataFrame:
     return links.select("src", "dst").distinct()
 
 
-def drop_missing_targets(links: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
-    """Links whose ``dst`` is a node; ``node_count`` enables a bounded broadcast.
+def drop_missing_targets(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links whose ``dst`` is a node.
 
     ``nodes`` holds each page once, so an inner join keeps every link at most once.
     It is an inner join rather than a semi-join on purpose: Spark may push a
     semi-join below an aggregate, which would make the skewed join on ``dst`` see
     every raw occurrence instead of each distinct pair.
     """
-    names = broadcast_if_bounded(nodes.select(F.col("page").alias("dst")), node_count)
+    names = nodes.select(F.col("page").alias("dst"))
     return links.join(names, "dst", "inner").select(*links.columns)
 
 
-def clean_edges(occurrences: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+def clean_edges(occurrences: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(src, dst)``: distinct links that are not self-links and point to a node.
 
     Duplicates go first, so the skewed join on ``dst`` sees each pair once.
     """
-    return drop_missing_targets(dedup_links(drop_self_links(occurrences)), nodes, node_count)
+    return drop_missing_targets(dedup_links(drop_self_links(occurrences)), nodes)
 
 
 def build_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -114,19 +111,19 @@ def adjacency_with_missing(nodes: DataFrame, occurrences: DataFrame) -> DataFram
     return adjacency.join(all_nodes, "page")
 
 
-def missing_link_targets(counts: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+def missing_link_targets(counts: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(dst, n_links, n_sources)`` for every link target that is not a node.
 
     Matching is exact: a target equal to a node only up to case or encoding is missing.
+    Links are summed per target first, so a popular target is one row in the join.
     """
-    names = broadcast_if_bounded(nodes.select(F.col("page").alias("dst")), node_count)
-    missing = counts.join(names, "dst", "left_anti")
-    return missing.groupBy("dst").agg(
+    targets = counts.groupBy("dst").agg(
         F.sum("n").cast("bigint").alias("n_links"), F.count(F.lit(1)).cast("bigint").alias("n_sources")
     )
+    return targets.join(nodes.select(F.col("page").alias("dst")), "dst", "left_anti")
 
 
-def page_link_stats(parsed: DataFrame, counts: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+def page_link_stats(parsed: DataFrame, counts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node: record counts, well-formedness and what became of its links.
 
     Columns: ``page, n_records, n_malformed, n_links, n_self_links, n_missing_targets,
@@ -137,7 +134,7 @@ def page_link_stats(parsed: DataFrame, counts: DataFrame, nodes: DataFrame, node
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(~F.col("well_formed")).alias("n_malformed"),
     )
-    flagged = flag_targets(counts, nodes, node_count)
+    flagged = flag_targets(counts, nodes)
     is_edge = F.col("is_node") & (F.col("src") != F.col("dst"))
     outgoing = flagged.groupBy("src").agg(
         F.sum("n").alias("n_links"),
@@ -145,7 +142,8 @@ def page_link_stats(parsed: DataFrame, counts: DataFrame, nodes: DataFrame, node
         F.sum(F.when(~F.col("is_node"), F.col("n")).otherwise(0)).alias("n_missing_targets"),
         F.count_if(is_edge).alias("n_edges"),
     )
-    incoming = flagged.where(is_edge).groupBy("dst").agg(F.count(F.lit(1)).alias("n_in_edges"))
+    # Counted before the join with the nodes, so a popular target is combined map-side.
+    incoming = drop_self_links(counts).groupBy("dst").agg(F.count(F.lit(1)).alias("n_in_edges"))
     stats = records.join(outgoing, records["page"] == outgoing["src"], "left").join(
         incoming, records["page"] == incoming["dst"], "left"
     )

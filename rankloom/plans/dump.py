@@ -24,31 +24,29 @@ TOP_K = 101  # rows in the "top 100" report: the count runs one past 100 before
 
 CHANGES_SCHEMA = "step INT, l1_change DOUBLE, max_change DOUBLE, rank_sum DOUBLE"
 
-# Graphs with more pages than this are ranked by 64-bit ids instead of names.
-COMPACT_IDS_MIN_PAGES = 5_000_000
-
 
 def parse_dump(lines: DataFrame) -> DataFrame:
     """``(line_id, page, well_formed, hrefs)`` for every record, checkpointed once."""
     return cut_lineage(extract_body_links(split_page_records(lines)), "parsed")
 
 
-def dump_edges(parsed: DataFrame, node_count: int = -1) -> DataFrame:
-    """``(src, dst)``: the clean edge set of a parsed dump."""
-    return G.clean_edges(link_occurrences(parsed), G.distinct_pages(parsed), node_count)
+def dump_edges(parsed: DataFrame) -> DataFrame:
+    """``(src, dst)``: the clean edge set of a parsed dump.
+
+    The node set is written out first, so the skewed join on the target can be split.
+    """
+    return G.clean_edges(link_occurrences(parsed), cut_lineage(G.distinct_pages(parsed), "nodes"))
 
 
-def link_graph(parsed: DataFrame, node_count: int = -1) -> DataFrame:
+def link_graph(parsed: DataFrame) -> DataFrame:
     """``(page, links)``: one adjacency row per node of a parsed dump."""
-    nodes = G.distinct_pages(parsed)
-    edges = G.clean_edges(link_occurrences(parsed), nodes, node_count)
-    return G.build_adjacency(nodes, edges)
+    return G.build_adjacency(G.distinct_pages(parsed), dump_edges(parsed))
 
 
 def page_stats(parsed: DataFrame) -> DataFrame:
     """Per-node record and link statistics of a parsed dump (see ``page_link_stats``)."""
     counts = G.occurrence_counts(link_occurrences(parsed))
-    return G.page_link_stats(parsed, counts, G.distinct_pages(parsed))
+    return G.page_link_stats(parsed, counts, cut_lineage(G.distinct_pages(parsed), "nodes"))
 
 
 def cleaning_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -94,9 +92,10 @@ def rank_graph(
     track_changes: bool = False,
     start_step: int = 0,
     prepared: tuple[DataFrame, int] | None = None,
-    compact_ids: bool | None = None,
+    compact_ids: bool = False,
     sample_rate: float | None = None,
     partitioned: bool = False,
+    state_dir: str | None = None,
 ) -> RankRun:
     """Rank ``(page, links[, rank])`` and optionally save text snapshots of every step.
 
@@ -112,14 +111,15 @@ def rank_graph(
     ``partitioned`` says ``adjacency`` is already hash-partitioned by page (as
     :func:`link_graph` output is), which saves a shuffle of the graph.
 
-    ``compact_ids`` ranks by 64-bit page ids instead of names (see ``compact_graph``);
-    by default it is used for graphs of more than ``COMPACT_IDS_MIN_PAGES`` pages,
-    where the smaller per-step scans and shuffles outweigh the one-off mapping.
+    ``compact_ids`` ranks by 64-bit page ids instead of names (see ``compact_graph``).
+    Results are the same; with long names and many steps, the smaller scans and shuffles
+    of each step can outweigh the one-off mapping.
+
+    ``state_dir`` also gets the ranked graph of every step as Parquet, in ``step<s>``:
+    unlike the text snapshots it keeps any page name exactly, so a run can restart from it.
     """
     prepared = prepared if prepared is not None else R.prepare_graph(adjacency, partitioned)
     table, num_pages = prepared
-    if compact_ids is None:
-        compact_ids = num_pages > COMPACT_IDS_MIN_PAGES
     names = None
     if compact_ids and num_pages > 0:
         id_table, names = R.compact_graph(table)
@@ -138,10 +138,16 @@ def rank_graph(
     def on_step(step: int, ranks: DataFrame, stats: R.StepStats) -> None:
         if snapshot_dir is not None and (step > 0 or start_step == 0):
             write_ranked(named(ranks), f"{snapshot_dir.rstrip('/')}/output{start_step + step}")
+        if state_dir is not None and step > 0:
+            named(ranks).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/step{start_step + step}")
         if step > 0:
             history.append(stats)
             if sample_rate is not None:
-                deltas = R.sample_rank_deltas(previous[-1], ranks, sample_rate)
+                if names is None:
+                    deltas = R.sample_rank_deltas(previous[-1], ranks, sample_rate)
+                else:  # the same pages are drawn, by name
+                    drawn = names.where(R.sampled(F.col("page"), sample_rate)).select(F.col("page_id").alias("page"))
+                    deltas = R.sample_rank_deltas(previous[-1], ranks.join(drawn, "page"), rate=1.0)
                 sampled.append(deltas.select(F.lit(start_step + step).alias("step"), "page", "rank", "delta"))
         previous[:] = [ranks]
 

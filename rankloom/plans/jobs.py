@@ -9,8 +9,8 @@
   with invalid lines quarantined first.
 * :func:`resume_from_snapshot` — a ranked snapshot saved after step ``s`` to the
   remaining steps, snapshots and report.  A restart of this job continues from the
-  newest complete snapshot it wrote itself, so a stop at any point costs at most one
-  step and the final files are the same.
+  newest step it finished itself for the same input, so a stop at any point costs at
+  most one step and the final files are the same.
 
 Quarantined lines are written as Parquet ``(line_id, shard, reason)`` under
 ``invalid_lines``.
@@ -18,6 +18,8 @@ Quarantined lines are written as Parquet ``(line_id, shard, reason)`` under
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import rank as R
@@ -105,21 +107,26 @@ def resume_from_snapshot(
     """Continue a ranking run from ranks saved after ``saved_step``; returns the report rows.
 
     Snapshots of steps ``saved_step + 1`` … ``final_step`` go to ``output<step>`` in
-    ``work_dir``.  When some of them are already complete (an earlier attempt of this
-    job), the run continues from the newest one.
+    ``work_dir``.  Beside them, every step leaves its exact state in a folder named
+    after the input, the saved step and the damping.  An earlier attempt with the same
+    three is continued from its newest complete state; files of other runs in
+    ``work_dir`` are never read.
     """
-    source, start = snapshot_path, saved_step
+    task = hashlib.sha256(repr((snapshot_path.rstrip("/"), saved_step, damping)).encode()).hexdigest()[:16]
+    state_dir, start = _join(work_dir, f"resume_state/{task}"), saved_step
     for step in range(final_step, saved_step, -1):
-        candidate = _join(work_dir, f"output{step}")
-        if _complete(spark, candidate):
-            source, start = candidate, step
+        if _complete(spark, _join(state_dir, f"step{step}")):
+            start = step
             break
-    lines = read_lines(spark, source)
     if start == saved_step:
+        lines = read_lines(spark, snapshot_path)
         _quarantine(lines, True, work_dir)
-    ranks = valid_pages(lines, with_rank=True)
+        ranks = valid_pages(lines, with_rank=True)
+    else:
+        ranks = spark.read.parquet(_join(state_dir, f"step{start}"))
     if start < final_step:
-        ranks = rank_graph(ranks, final_step - start, damping, snapshot_dir=work_dir, start_step=start).ranks
+        steps = final_step - start
+        ranks = rank_graph(ranks, steps, damping, snapshot_dir=work_dir, start_step=start, state_dir=state_dir).ranks
     top = R.top_k_pages(ranks, k)
     write_top_report(top, _join(work_dir, REPORT_DIR))
     return top

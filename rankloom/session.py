@@ -1,5 +1,4 @@
-"""Session helpers shared by every job: partition counts, lineage cuts and
-size-checked broadcasts.
+"""Session helpers shared by every job: partition counts and lineage cuts.
 
 Jobs never pick a machine-local folder for their intermediate state.  Lineage is
 cut by writing tables into the folder the cluster names in ``spark.checkpoint.dir``,
@@ -11,11 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Broadcast a side of a join only when its row count is known to be at most this.
-# Page names are short (tens of bytes), so this keeps a broadcast well under 100 MB.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -64,15 +58,6 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_bounded(df: DataFrame, row_count: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its known row count is within ``max_rows``.
-
-    Above the bound the DataFrame is returned unchanged, and Spark plans a shuffled
-    join (with adaptive skew splitting) instead.
-    """
-    return F.broadcast(df) if 0 <= row_count <= max_rows else df
-
-
 def bucketed_table(df: DataFrame, key: str, label: str, partitioned: bool = False) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` under the checkpoint folder and read it back.
 

@@ -38,13 +38,13 @@ def anchor_links(anchors: DataFrame) -> DataFrame:
     return resolved.where(F.col("dst") != F.col("src"))
 
 
-def supported_counts(anchors: DataFrame, nodes: DataFrame, node_count: int = -1) -> DataFrame:
+def supported_counts(anchors: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(src, dst, n)``: anchors per pair, for pairs whose target is a node.
 
     Counting comes first, so the join on the (skewed) target sees each pair once.
     """
     counts = anchors.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    return drop_missing_targets(counts, nodes, node_count)
+    return drop_missing_targets(counts, nodes)
 
 
 def start_anchor_edge_stream(
@@ -54,21 +54,19 @@ def start_anchor_edge_stream(
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
-    node_count: int | None = None,
 ) -> StreamingQuery:
     """Start counting supported edges from a streaming anchor log.
 
     ``nodes`` is a static DataFrame with a ``page`` column (the dump's node set),
-    best materialised once by the caller; its row count is taken here unless given.
+    best materialised once by the caller.
     ``checkpoint_dir`` keeps offsets and the set of anchor ids seen so far.
     """
     distinct = anchor_links(anchors).dropDuplicates(["anchor_id"])
-    count = nodes.count() if node_count is None else node_count
     names = nodes.select("page")
     target = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = supported_counts(batch, names, count)
+        counts = supported_counts(batch, names)
         counts.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)

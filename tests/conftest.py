@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,9 +33,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def table_rows(tables_dir: str, name: str, columns: list[str]) -> list[tuple]:
-    """Rows of a Parquet test table, read without Spark."""
-    table = pq.read_table(f"{tables_dir}/{name}.parquet", columns=columns)
-    return list(zip(*[table.column(c).to_pylist() for c in columns]))

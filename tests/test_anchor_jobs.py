@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from brute import target_of, url_decode
-from conftest import table_rows
+from table_reader import table_rows
 from rankloom.plans import anchor_queries as Q
 
 

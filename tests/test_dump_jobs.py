@@ -7,7 +7,7 @@ import math
 import pytest
 
 from brute import DumpModel, pagerank
-from conftest import table_rows
+from table_reader import table_rows
 from rankloom.plans import dump_queries as Q
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from brute import pagerank, read_snapshot
-from conftest import table_rows
+from table_reader import table_rows
 from rankloom.plans import snapshot_queries as Q
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
