@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("landing_dir")
     stream.add_argument("graph_dir")
     stream.add_argument("state_dir")
+    stream.add_argument("--files-per-batch", type=int, default=1)
     compact = commands.add_parser("compact-stream")
     compact.add_argument("graph_dir")
     compact.add_argument("state_dir")
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "top-report":
         top_report_files(spark, args.input, args.work_dir, k=args.top)
     elif args.command == "stream-dump":
-        lines = dump_file_stream(spark, args.landing_dir)
+        lines = dump_file_stream(spark, args.landing_dir, args.files_per_batch)
         start_dump_graph_stream(lines, args.graph_dir, args.state_dir).awaitTermination()
     elif args.command == "compact-stream":
         print(compact_graph_tables(spark, args.graph_dir, args.state_dir))
