@@ -239,13 +239,16 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     found = connected_components(confirmed_links(likely, rows))
     # A bucket of two is settled: its only pair was a star.
     crowded = centers.where("size > 2").select("bucket", "size")
+    judged = likely
     while True:
         placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         shared = placed.select(F.explode("bands").alias("bucket"), "component").join(crowded, "bucket")
         several = shared.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         crowded = cut_lineage(several.where("low != high").select("bucket", "size"), "crowded")
         members = placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "sketch")
-        partners = cut_lineage(outside_partners(members.join(crowded, "bucket")), "partners")
+        partners = outside_partners(members.join(crowded, "bucket")).join(judged, ["a", "b"], "left_anti")
+        partners = cut_lineage(partners, "partners")
+        judged = judged.union(partners)
         links = cut_lineage(confirmed_links(partners, rows), "links")
         if links.isEmpty():
             break
