@@ -20,9 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high != low").distinct(),
         "links",
     )
-    before = None
-    while (now := _fingerprint(edges)) != before:
-        before = now
+    while not _only_stars(edges):
         both = edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "near")
         edges = _tied(both, F.col("near") > F.col("node"))
         edges = _tied(edges.toDF("node", "near"), F.lit(True))
@@ -38,6 +36,9 @@ def _tied(near: DataFrame, which: F.Column) -> DataFrame:
     return cut_lineage(tied.union(own).where("high != low").distinct(), "links")
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    hashed = F.xxhash64("high", "low")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.shiftright(hashed, 20)), F.bit_xor(hashed)).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the least of its component or linked with that one alone."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("low", F.lit(0), F.lit(1)))
+    links = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not links.agg(F.bool_or(F.col("up") + F.col("down") > 1)).first()[0]

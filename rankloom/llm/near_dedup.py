@@ -11,10 +11,12 @@ their sets overlap by at least 75 % of their union, and groups are connected com
    with the smallest one only, so a bucket of n nodes gives n - 1 pairs.
 3. **Confirmation.**  The exact overlap of the full sets decides about every pair.
 4. **The rest.**  Where a bucket still holds nodes of several components, a link between
-   two outer points of a star may be missing.  Each node there is paired with the most
-   similar one of another component, by their signatures, and those pairs are confirmed
-   like the others.  This is repeated until no link is found, so it adds one pair per node
-   and bucket at a time, never all pairs of a bucket.
+   two outer points of a star may be missing.  Each node outside the bucket's largest
+   component is paired with the most similar node of another one, by their signatures, and
+   those pairs are confirmed like the others.  Buckets where a node has further partners
+   are looked at again with the components found by then, and with four times as many
+   partners per node, until no node has any left.  So no link is given up, and the pairs
+   of a group that has become one component are never listed.
 """
 
 from __future__ import annotations
@@ -171,41 +173,46 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def outside_partners(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``: each node with the most similar one of another component in its bucket.
+def outside_partners(members: DataFrame, most: int) -> DataFrame:
+    """``(bucket, a, b, more)``: pairs of a node with one of another component in its bucket.
 
-    ``members``: ``bucket``, ``size`` (nodes in it), ``node``, ``component``, ``n_shingles``
-    and ``sketch``.  Similar is whose sketch agrees in most bins, at least ``LEAST_BINS``; of
-    equals the smaller node.  A large bucket is cut into blocks, and every two of them meet in a task.
+    ``members``: ``bucket``, ``node``, ``component``, ``n_shingles``, ``sketch`` and, for the
+    bucket, ``main`` (its largest component), ``size`` and ``outer`` (nodes outside ``main``).
+    Every pair of two components has an outer node, so only outer nodes look for partners.
+    Each gives the ``most`` similar ones, whose sketches agree in at least ``LEAST_BINS``
+    bins; ``more`` says that it has others.  Large buckets are compared block by block.
     """
-    blocks = F.ceil(F.col("size") / BLOCK_NODES)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
-    dealt = (
-        members.withColumn("own", own)
-        .withColumn("other", other)
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .select("bucket", "low", "high", "node", "component", "n_shingles", "sketch")
-    )
+    asking, asked = F.ceil(F.col("outer") / BLOCK_NODES), F.ceil(F.col("size") / BLOCK_NODES)
+
+    def every(blocks: F.Column) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
+
+    def own(blocks: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64("node"), blocks)
+
+    columns = ["bucket", "row", "column", "asks", "node", "component", "n_shingles", "sketch"]
+    seekers = members.where("component != main").withColumn("asks", F.lit(True))
+    seekers = seekers.withColumn("row", own(asking)).withColumn("column", every(asked)).select(columns)
+    others = members.withColumn("asks", F.lit(False)).withColumn("column", own(asked)).withColumn("row", every(asking))
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("node").combine_chunks()
-        node, component, size = (group[c].to_numpy() for c in ("node", "component", "n_shingles"))
+        node, component, size, asks = (group[c].to_numpy() for c in ("node", "component", "n_shingles", "asks"))
         sketch = sketch_rows(group["sketch"])
         found = []
-        for i in range(len(node)):
+        for i in np.flatnonzero(asks):
             near = np.minimum(size[i], size) * 100 >= np.maximum(size[i], size) * LEAST_OVERLAP
-            rest = np.flatnonzero(near & (component != component[i]))
-            if len(rest):
-                common = (sketch[rest] == sketch[i]).sum(axis=1)
-                best = int(np.argmax(common))
-                if common[best] >= LEAST_BINS:
-                    found.append(sorted((int(node[i]), int(node[rest[best]]))))
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            rest = np.flatnonzero(near & ~asks & (component != component[i]))
+            common = (sketch[rest] == sketch[i]).sum(axis=1)
+            alike = common >= LEAST_BINS
+            best = rest[alike][np.argsort(-common[alike], kind="stable")]
+            found += [(*sorted((int(node[i]), int(node[j]))), len(best) > most) for j in best[:most]]
+        pairs = np.array(found, np.int64).reshape(-1, 3)
+        bucket = group["bucket"].combine_chunks()[:1].take(pa.array(np.zeros(len(pairs), np.int64)))
+        return pa.table({"bucket": bucket, "a": pairs[:, 0], "b": pairs[:, 1], "more": pairs[:, 2].astype(bool)})
 
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    dealt = seekers.union(others.select(columns))
+    return dealt.groupBy("bucket", "row", "column").applyInArrow(compare, "bucket long, a long, b long, more boolean")
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -231,28 +238,34 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
     counted = buckets.groupBy("bucket").agg(F.min("node").alias("center"), F.count(F.lit(1)).alias("size"))
     centers = cut_lineage(counted.where("size > 1"), "centers")
-    stars = cut_lineage(
-        buckets.join(centers, "bucket").where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct(),
-        "stars",
-    )
+    stars = buckets.join(centers, "bucket").where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
     likely = cut_lineage(likely_pairs(stars, nodes), "likely")
     found = connected_components(confirmed_links(likely, rows))
     # A bucket of two is settled: its only pair was a star.
-    crowded = centers.where("size > 2").select("bucket", "size")
-    judged = likely
+    crowded = centers.where("size > 2").select("bucket")
+    judged, most = likely, 1
     while True:
         placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        shared = placed.select(F.explode("bands").alias("bucket"), "component").join(crowded, "bucket")
-        several = shared.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        crowded = cut_lineage(several.where("low != high").select("bucket", "size"), "crowded")
         members = placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "sketch")
-        partners = outside_partners(members.join(crowded, "bucket")).join(judged, ["a", "b"], "left_anti")
-        partners = cut_lineage(partners, "partners")
-        judged = judged.union(partners)
-        links = cut_lineage(confirmed_links(partners, rows), "links")
-        if links.isEmpty():
+        parts = members.join(crowded, "bucket").groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        mixed_buckets = cut_lineage(
+            parts.groupBy("bucket")
+            .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"))
+            .select("bucket", F.col("largest.component").alias("main"), "size", (F.col("size") - F.col("largest.n")).alias("outer"))
+            .where("outer > 0"),
+            "mixed",
+        )
+        if mixed_buckets.isEmpty():
+            break
+        partners = cut_lineage(outside_partners(members.join(mixed_buckets, "bucket"), most), "partners")
+        fresh = cut_lineage(partners.select("a", "b").distinct().join(judged, ["a", "b"], "left_anti"), "fresh")
+        if not fresh.isEmpty():
+            found = connected_components(confirmed_links(fresh, rows).union(found))
+            judged = judged.union(fresh)
+        crowded = partners.where("more").select("bucket").distinct()
+        if crowded.isEmpty():
             break
-        found = connected_components(links.union(found))
+        most *= 4
     of_set = nodes.select("set_id", "node").join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     joined = signed.select("key", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component_id = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
