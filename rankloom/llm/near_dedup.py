@@ -14,7 +14,7 @@ their sets overlap by at least 75 % of their union, and groups are connected com
    two outer points of a star may be missing.  Each node outside the bucket's largest
    component is paired with the most similar node of another one, by their signatures, and
    those pairs are confirmed like the others.  Buckets where a node has further partners
-   are looked at again with the components found by then, and with four times as many
+   are looked at again with the components found by then, and with 16 times as many
    partners per node, until no node has any left.  So no link is given up, and the pairs
    of a group that has become one component are never listed.
 """
@@ -265,7 +265,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         crowded = partners.where("more").select("bucket").distinct()
         if crowded.isEmpty():
             break
-        most *= 4
+        most *= 16
     of_set = nodes.select("set_id", "node").join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     joined = signed.select("key", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component_id = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
