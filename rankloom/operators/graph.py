@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.hrefs import href_target
+
 
 def _no_links() -> F.Column:
     return F.array().cast("array<string>")
@@ -187,3 +189,34 @@ def cleaning_totals(stats: DataFrame) -> DataFrame:
         F.count_if(F.col("n_edges") == 0).alias("n_dangling"),
         F.count_if(F.col("n_in_edges") == 0).alias("n_no_inlinks"),
     )
+
+
+def plain_form(text: F.Column) -> F.Column:
+    """A page name or link target with '_' read as a space, and no spaces at its ends."""
+    return F.trim(F.replace(text, F.lit("_"), F.lit(" ")))
+
+
+def recoverable_targets(targets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(target, dst)``: link targets that are no node, but mean exactly one.
+
+    A link to a page file reaches us in URL form, so a node is compared by the target that
+    a link to its own file would have.  Names that several nodes share mean none of them.
+    """
+    linked = plain_form(href_target(F.concat(F.lit("./"), F.col("page"), F.lit(".html"))))
+    names = nodes.select(linked.alias("name"), "page").where("name != ''")
+    single = names.groupBy("name").agg(F.min("page").alias("dst"), F.count(F.lit(1)).alias("_pages")).where("_pages = 1")
+    lost = targets.select(F.col("dst").alias("target")).distinct().join(nodes.select(F.col("page").alias("target")), "target", "left_anti")
+    return lost.withColumn("name", plain_form(F.col("target"))).join(single, "name").select("target", "dst")
+
+
+def recovered_links(counts: DataFrame, meant: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(src, dst, targets, n_links)``: edges that the graph regains from ``recoverable_targets``.
+
+    ``counts`` are the occurrences ``(src, dst, n)`` by written target.  Edges that the graph
+    already has, and links of a page to itself, are left out.
+    """
+    links = counts.withColumnRenamed("dst", "target").join(meant, "target").where(F.col("src") != F.col("dst"))
+    found = links.groupBy("src", "dst").agg(
+        F.sort_array(F.collect_set("target")).alias("targets"), F.sum("n").cast("bigint").alias("n_links")
+    )
+    return found.join(edges.select("src", "dst"), ["src", "dst"], "left_anti")

@@ -36,9 +36,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rankloom.session import bucketed_table
+from rankloom.session import bucketed_table, cut_lineage
 
 DAMPING = 0.85  # probability of following a link; 0.15 is the jump probability
+SAME_AMOUNT = 1e-9  # relative difference up to which two amounts of rank count as equal
 ITERATIONS = 10  # number of synchronous steps, with no convergence test
 
 
@@ -302,3 +303,39 @@ def top_k_pages(ranked: DataFrame, k: int = 100) -> DataFrame:
     Planned as a bounded per-partition top-k and one merge of ``k`` rows per partition.
     """
     return ranked.select("page", "rank").orderBy(F.col("rank").desc(), F.col("page").asc()).limit(k)
+
+
+def inbound_amounts(adjacency: DataFrame, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """``(src, dst, amount)``: what every link adds to the next rank of its target.
+
+    ``ranks`` holds ``(page, out_degree, rank)`` before that step.
+    """
+    amount = F.lit(damping) * F.col("rank") / F.col("out_degree")
+    sending = ranks.where("out_degree > 0").select("page", amount.alias("amount"))
+    return adjacency.select("page", "links").join(sending, "page").select(F.col("page").alias("src"), F.explode("links").alias("dst"), "amount")
+
+
+def explained_ranks(ranks: DataFrame, amounts: DataFrame) -> DataFrame:
+    """``(page, rank, n_inlinks, link_rank, top_source, top_amount)``: where each page's rank came from.
+
+    ``top_source`` sent the largest amount; of sources within ``SAME_AMOUNT`` of it, the first
+    by name.  The totals are written out before the links are compared with them, so the
+    join can be split at a page with very many in-links.
+    """
+    totals = cut_lineage(
+        amounts.groupBy("dst").agg(
+            F.count(F.lit(1)).alias("n_inlinks"), F.sum("amount").alias("link_rank"), F.max("amount").alias("top_amount")
+        ),
+        "totals",
+    )
+    largest = amounts.join(totals.select("dst", "top_amount"), "dst").where(F.col("amount") >= F.col("top_amount") * (1 - SAME_AMOUNT))
+    first = largest.groupBy("dst").agg(F.min("src").alias("top_source"))
+    joined = ranks.join(totals.join(first, "dst").withColumnRenamed("dst", "page"), "page", "left")
+    return joined.select(
+        "page",
+        "rank",
+        F.coalesce("n_inlinks", F.lit(0)).cast("bigint").alias("n_inlinks"),
+        F.coalesce("link_rank", F.lit(0.0)).alias("link_rank"),
+        "top_source",
+        F.coalesce("top_amount", F.lit(0.0)).alias("top_amount"),
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import graph as G
+from rankloom.operators import rank as R
 from rankloom.operators.extract import extract_body_links as parse_records
 from rankloom.operators.extract import link_occurrences
 from rankloom.operators.records import rejected_lines, split_page_records
@@ -110,6 +111,24 @@ def pagerank_keep_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.ranks.join(graph.select("page", "in_dump"), "page").select("page", "in_dump", "rank")
 
 
+def recover_lost_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(src, dst, targets, n_links)``: edges lost because a link writes the page's name differently."""
+    parsed = D.parse_dump(_lines(spark, tables_dir))
+    nodes = cut_lineage(G.distinct_pages(parsed), "nodes")
+    counts = cut_lineage(G.occurrence_counts(link_occurrences(parsed)), "counts")
+    meant = cut_lineage(G.recoverable_targets(counts, nodes), "meant")
+    return G.recovered_links(counts, meant, G.clean_edges(counts, nodes))
+
+
+def explain_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(page, rank, n_inlinks, link_rank, top_source, top_amount)``: which links made each final rank."""
+    adjacency = cut_lineage(D.link_graph(D.parse_dump(_lines(spark, tables_dir))), "adjacency")
+    steps: list[DataFrame] = []
+    ranks = R.pagerank(adjacency, on_step=lambda step, ranks, stats: steps.append(ranks))
+    before = steps[-2] if len(steps) > 1 else ranks  # an empty graph takes no steps
+    return R.explained_ranks(ranks, R.inbound_amounts(adjacency, before))
+
+
 __all__ = [
     "build_link_graph",
     "count_pages",
@@ -118,12 +137,14 @@ __all__ = [
     "dump_nodes",
     "dump_page_records",
     "dump_pagerank",
+    "explain_ranks",
     "extract_body_links",
     "graph_cleaning_report",
     "missing_link_targets",
     "pagerank_keep_missing",
     "rank_deltas_by_step",
     "rank_pages",
+    "recover_lost_links",
     "rejected_dump_lines",
     "unlinked_pages",
 ]

@@ -73,10 +73,11 @@ def snapshot_entries(lines: DataFrame, with_rank: bool) -> DataFrame:
     """
     distinct = lines.where(F.col("value") != "").groupBy("value").agg(F.min("line_id").alias("first_id"))
     parsed = distinct.select("value", "first_id", *_parsed_columns(F.col("value"), with_rank))
-    per_page = parsed.where(F.col("problem").isNull()).groupBy("page").agg(F.count(F.lit(1)).alias("_lines"))
-    resolved = parsed.join(per_page, "page", "left")
-    problem = F.coalesce(F.col("problem"), F.when(F.col("_lines") > 1, F.lit("conflict")))
-    return resolved.withColumn("problem", problem).drop("_lines")
+    # Lines that are invalid by themselves can share one page field, so they are not joined.
+    valid = parsed.where(F.col("problem").isNull())
+    per_page = valid.groupBy("page").agg(F.count(F.lit(1)).alias("_lines"))
+    resolved = valid.join(per_page, "page").withColumn("problem", F.when(F.col("_lines") > 1, F.lit("conflict")))
+    return resolved.select(parsed.columns).union(parsed.where(F.col("problem").isNotNull()))
 
 
 def valid_pages(lines: DataFrame, with_rank: bool) -> DataFrame:

@@ -11,15 +11,14 @@ behind its neighbours and still counts.
 
 Each micro-batch first counts its anchors per ``(src, dst)`` pair (combined
 map-side, so one very popular href collapses before any shuffle), then keeps the
-pairs whose target is a node.  The node set is broadcast only when its row count is
-known and within the bound; otherwise the pairs are joined by hash.  Counts go into
+pairs whose target is a node.  Spark picks the join by the measured size of the node set.  Counts go into
 a ``batch=<id>`` folder, overwritten if the batch is replayed; the current edge table
 sums those partial counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,11 +29,11 @@ from rankloom.streaming.dump_graph import last_committed_batch
 COUNT_SCHEMA = "src STRING, dst STRING, n BIGINT"
 
 
-def anchor_links(anchors: DataFrame) -> DataFrame:
-    """``(anchor_id, src, dst)`` for anchors whose href names another page, repeats kept."""
+def anchor_links(anchors: DataFrame, *carry: Column) -> DataFrame:
+    """``(anchor_id, src, dst, *carry)`` for anchors whose href names another page, repeats kept."""
     usable = anchors.where(F.col("src").isNotNull() & F.col("href").isNotNull())
     target = F.explode(resolved_targets(F.array(F.col("href"))))
-    resolved = usable.select("anchor_id", "src", target.alias("dst"))
+    resolved = usable.select("anchor_id", "src", target.alias("dst"), *carry)
     return resolved.where(F.col("dst") != F.col("src"))
 
 
