@@ -1,18 +1,22 @@
-"""Find license notices in whole texts, also when they are slightly reworded.
+"""Find licenses in whole texts: their full texts, also slightly changed, and wordings that name them.
 
 A text is read in overlapping windows of words.  Each window's MinHash values, one per
-band, are looked up among those of the license templates; the number of bands follows from
-the window's size, so that a notice in it is retrieved with a probability of at least
-99.9 %.  A retrieved template is then checked exactly: at least 75 % of its five-word
+band, are looked up among those of the licenses' full texts; the number of bands follows
+from the window's size, so that a license in it is retrieved with a probability of at least
+99.9 %.  A retrieved license is then checked exactly: at least 75 % of its five-word
 shingles must occur in the window.
+
+Licenses share passages, and many name others.  Where findings overlap, the one with the
+most words in common with the text counts.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.llm.license_names import PLAIN, named_licenses
 from rankloom.llm.text_units import Units, byte_set, sliced, utf8_parts
 
 SHINGLE_WORDS = 5
@@ -29,15 +34,16 @@ SPACE = byte_set(b" ")
 # Words are runs of letters and digits: upper case becomes lower case, other ASCII a space.
 LOWERED = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + list(range(128, 256)), np.uint8)
 
-# Short notices by which texts usually name their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+
+def full_texts() -> dict[str, str]:
+    """The full texts of common licenses by their SPDX names."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("rankloom.llm").joinpath("license_texts").iterdir()}
+    # The AGPL is the GPL under another name, but for one section and parts of the preamble.
+    names = ("General Public License", "GENERAL PUBLIC LICENSE")
+    other = texts["GPL-3.0"]
+    for name, affero in zip(names, ("Affero ", "AFFERO "), strict=True):
+        other = other.replace(f"GNU {name}", f"GNU {affero}{name}")
+    return texts | {"AGPL-3.0": other}
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -97,8 +103,20 @@ def window_sizes(templates: dict[str, str]) -> list[WindowSize]:
     return sizes
 
 
-def notices_in(texts: pa.Array, sizes: list[WindowSize]) -> Iterator[tuple[int, str, float, int]]:
-    """``(text, template, share of its shingles, first shingle)`` of every window with a notice."""
+@dataclass
+class Notice:
+    """A license found in a text, between two of its words; ``common`` counts what they share."""
+
+    text: int
+    license: str
+    common: int
+    share: float
+    first: int
+    last: int
+
+
+def notices_in(texts: pa.Array, sizes: list[WindowSize]) -> Iterator[Notice]:
+    """Every window's templates."""
     shingles, bounds = shingle_stream(texts)
     for size in sizes:
         # Steps begin anew with each text; a window is a step and the one after it.
@@ -119,36 +137,69 @@ def notices_in(texts: pa.Array, sizes: list[WindowSize]) -> Iterator[tuple[int,
         for template, window in zip(*np.nonzero(retrieved), strict=True):
             start, end = starts[window], min(bounds[text[window] + 1], starts[window] + 2 * size.step)
             inside = np.isin(shingles[start:end], size.shingles[template])
-            share = len(np.unique(shingles[start:end][inside])) / len(size.shingles[template])
+            common = len(np.unique(shingles[start:end][inside]))
+            share = common / len(size.shingles[template])
             if share >= LEAST_CONTAINED:
-                at = int(start + np.argmax(inside) - bounds[text[window]])
-                yield int(text[window]), size.names[template], share, at
+                # The template's place is where most of its shingles stand, not where the first one does.
+                places = start + np.flatnonzero(inside) - bounds[text[window]]
+                ends = np.searchsorted(places, places + len(size.shingles[template]) * 4 // 3 + 1)
+                densest = int(np.argmax(ends - np.arange(len(places))))
+                first, last = int(places[densest]), int(places[ends[densest] - 1]) + SHINGLE_WORDS - 1
+                yield Notice(int(text[window]), size.names[template], common, share, first, last)
+
+
+def names_in(texts: pa.Array) -> Iterator[Notice]:
+    """Every short wording that names a license."""
+    data, offsets = utf8_parts(texts)
+    for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+        named = list(named_licenses(PLAIN[data[start:end]].tobytes()))
+        if named:
+            real = LOWERED[data[start:end]] != 32
+            words = np.flatnonzero(real & ~np.append(False, real[:-1]))
+            for name, begin, stop in named:
+                first, last = int(np.searchsorted(words, begin)), int(np.searchsorted(words, stop)) - 1
+                yield Notice(i, name, last - first + 1, 1.0, first, last)
+
+
+def without_overlaps(notices: list[Notice]) -> Iterator[Notice]:
+    """Of different licenses found at the same place, the one with the most in common."""
+    for _, of_text in groupby(sorted(notices, key=lambda n: n.text), key=lambda n: n.text):
+        held = list(of_text)
+        owner = np.full(max(n.last for n in held) + 1, -1)
+        names = sorted({n.license for n in held})
+        for notice in sorted(held, key=lambda n: (-n.common, -n.share, n.license)):
+            place, name = owner[notice.first : notice.last + 1], names.index(notice.license)
+            if ((place == -1) | (place == name)).all():
+                place[:] = name
+                yield notice
 
 
 def license_notices(
     documents: DataFrame, templates: dict[str, str] | None = None, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
-    """``(key, license, contained, first_word)``: the licenses that each whole text names.
+    """``(key, license, contained, first_word)``: the licenses that each whole text names or quotes in full.
 
-    ``contained`` is the largest share of the template's shingles found in one window, and
-    ``first_word`` where the first such notice begins, counted in words from 0.  A text
-    that is null or has fewer than five words gives no row.  Rows with equal keys are
+    ``license`` is an SPDX name; it has no version where the text names none.  ``contained``
+    is the largest share of the license's shingles found in one window, or 1 if it is named,
+    and ``first_word`` where it first begins, counted in words from 0.  With ``templates``
+    only those texts are looked for.  A null text gives no row.  Rows with equal keys are
     taken together.  Other columns are not read; an empty table gives an empty result.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = rows.select("key").schema.add("license", "string").add("contained", "double").add("first_word", "long")
-    wanted = {name: re.sub(r"\s+", " ", notice) for name, notice in (templates or NOTICES).items()}
+    wanted = templates or full_texts()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = window_sizes(wanted)
         for batch in sliced(batches, "text"):
             found = list(notices_in(batch.column(1), sizes))
-            at, names, shares, words = zip(*found, strict=True) if found else ((), (), (), ())
+            if not templates:
+                found = list(without_overlaps([*found, *names_in(batch.column(1))]))
             columns = [
-                batch.column(0).take(pa.array(at, pa.int64())),
-                pa.array(names, pa.string()),
-                pa.array(shares, pa.float64()),
-                pa.array(words, pa.int64()),
+                batch.column(0).take(pa.array([n.text for n in found], pa.int64())),
+                pa.array([n.license for n in found], pa.string()),
+                pa.array([n.share for n in found], pa.float64()),
+                pa.array([n.first for n in found], pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

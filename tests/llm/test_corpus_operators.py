@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from rankloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rankloom.llm.id_codec import decode_ids, encode_ids
 from rankloom.llm.id_files import read_token_ids, write_token_ids
 from rankloom.llm.language import predict_languages, train_language_model
-from rankloom.llm.licenses import license_notices
+from rankloom.llm.licenses import full_texts, license_notices, names_in, without_overlaps
 from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, packing_plan, token_pieces
 from rankloom.llm.piece_codec import decode_pieces, encode_pieces
@@ -148,6 +149,43 @@ def test_license_notices(spark):
     assert found == {(0, "MIT", 1.0), (4, "Apache-2.0", 1.0)}
 
 
+@pytest.mark.parametrize(
+    ("wording", "licenses"),
+    [
+        ("Licensed under the MIT License", {"MIT"}),
+        ("All of it may be used under the terms and conditions of the MIT licence.", {"MIT"}),
+        ("The code is under the GNU GPL, version 2 or later.", {"GPL-2.0"}),
+        ("You may share it under version 3 of the GNU General Public License.", {"GPL-3.0"}),
+        ("Published under the GNU Lesser General Public License v2.1", {"LGPL-2.1"}),
+        (
+            "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+            "# the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+            {"GPL-2.0"},
+        ),
+        ("Licensed under CC BY 4.0", {"CC-BY-4.0"}),
+        ("Photo: A. Person, CC BY-SA 4.0", {"CC-BY-SA-4.0"}),
+        ("Shared under a Creative Commons Attribution-NonCommercial 3.0 Unported License", {"CC-BY-NC-3.0"}),
+        ("Dual-licensed under MIT or Apache-2.0.", {"MIT", "Apache-2.0"}),
+        ("SPDX-License-Identifier: BSD-3-Clause", {"BSD-3-Clause"}),
+        ("Unter mit Laub bedeckten Steinen; the apache tribe; under general public scrutiny", set()),
+    ],
+)
+def test_licenses_named_in_other_words(wording, licenses):
+    texts = pa.array([f"One two. {wording} "])
+    assert {n.license for n in without_overlaps(list(names_in(texts)))} == licenses
+
+
+def test_full_license_texts(spark):
+    known = full_texts()
+    filler = " ".join(f"w{i}" for i in range(333))
+    names = sorted(known)
+    changed = known["MIT"].replace("THE SOFTWARE IS", "THIS PROGRAM IS").replace("AUTHORS OR COPYRIGHT HOLDERS", "CONTRIBUTORS")
+    texts = [f"{filler}\n{known[n]}\n{filler}" for n in names] + [f"{filler} {changed}"]
+    found = license_notices(table(spark, texts)).collect()
+    assert {(r.doc_id, r.license, r.first_word) for r in found} == {(i, n, 333) for i, n in enumerate([*names, "MIT"])}
+    assert next(r.contained for r in found if r.doc_id == len(names)) < 1
+
+
 def test_classifiers_learn_from_rows_they_are_given(spark):
     random = np.random.default_rng(7)
     # Invented languages and an invented insult.
