@@ -24,15 +24,22 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 def without_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose whole text scores below the toxicity threshold."""
-    scored = score_toxicity(docs, toxicity_model(spark, tables_dir), to="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
+    plain, text = with_neutral_names(docs)
+    scored = score_toxicity(plain, toxicity_model(spark, tables_dir), text)
+    return scored.where(F.col("score") < TOXIC_SCORE).drop("score").toDF(*docs.columns)
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in some language that the table ``documents`` teaches."""
-    found = predict_languages(docs, language_model(spark, tables_dir))
+    plain, text = with_neutral_names(docs)
+    found = predict_languages(plain, language_model(spark, tables_dir), text)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).drop("lang_pred", "score").toDF(*docs.columns)
+
+
+def with_neutral_names(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with columns that no result's name can clash with, and what ``text`` is called there."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]), f"c{docs.columns.index('text')}"
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of near-duplicate documents, the one with the smallest ``doc_id``."""
     dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

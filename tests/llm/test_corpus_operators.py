@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rankloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rankloom.llm.id_codec import decode_ids, encode_ids
 from rankloom.llm.id_files import read_token_ids, write_token_ids
@@ -22,6 +23,7 @@ from rankloom.llm.piece_codec import decode_pieces, encode_pieces
 from rankloom.llm.token_counts import token_counts
 from rankloom.llm.top_products import top_products
 from rankloom.llm.toxicity import score_toxicity, train_toxicity_model
+from rankloom.sources.text import read_table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # "a.b" and "key" must not confuse an operator.
@@ -207,6 +209,19 @@ def test_classifiers_learn_from_rows_they_are_given(spark):
     assert {(r.lang_pred, r.score) for r in predict_languages(blank, train_language_model(taught)).collect()} == {("und", 0.0)}
 
 
+def test_cleaning_keeps_columns_named_like_its_results(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    documents = read_table(spark, folder, "documents").orderBy("doc_id").limit(50)
+    extra = {"score": F.lit("s"), "Lang_Pred": F.lit(1), "_toxicity": F.lit(None).cast("int"), "a.b": F.lit("x")}
+    wide = documents.withColumns(extra)
+    for stage in (corpus_pipeline.without_toxic_texts, corpus_pipeline.in_a_known_language, corpus_pipeline.one_of_each_group):
+        kept = stage(spark, wide, folder)
+        assert kept.columns == wide.columns
+        rows = sorted(map(tuple, kept.collect()))
+        assert rows == sorted((*r, "s", 1, None, "x") for r in stage(spark, documents, folder).collect())
+        assert rows
+
+
 def test_checksums_are_of_little_endian_ids(spark):
     encoded = encode_pieces(table(spark, ["a b"]), f"{FOLDER}/piece_bpe_32k.model").select("ids", F.crc32("ids").alias("crc")).first()
     assert encoded.crc == zlib.crc32(np.frombuffer(encoded.ids, "<u4").astype("<u4").tobytes())
