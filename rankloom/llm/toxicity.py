@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from rankloom.llm.labelled_sample import sample_by_label
 from rankloom.llm.text_columns import with_text_columns
 from rankloom.llm.text_units import Units, byte_set, utf8_parts
+from rankloom.session import cut_lineage
 
 BUCKET_BITS = 20
 MOST_TERMS = 512
@@ -30,7 +31,6 @@ SAMPLED_TEXTS = 2_500  # of each label
 STEMS = (4, 5, 6, 7)  # bytes of a longer word that are a term too
 STEPS, RATE, PENALTY = 300, 0.05, 1e-4
 LEAST_GAIN = 0
-FITTED_TEXTS = 500  # at a time
 SPACE = byte_set(b" ")
 # Words are runs of letters: upper case becomes lower case, other ASCII a space.
 LOWERED = np.array(
@@ -62,6 +62,13 @@ def text_terms(texts: pa.Array, term_of: np.ndarray | None = None) -> tuple[np.n
     return pairs >> BUCKET_BITS, pairs & (1 << BUCKET_BITS) - 1
 
 
+def term_lists(texts: pa.Array) -> list[pa.Array]:
+    """The different buckets of each text, as one column of lists."""
+    text, buckets = text_terms(texts)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(buckets, pa.int64()))]
+
+
 @dataclass
 class ToxicityModel:
     """``term_of`` maps a bucket to its place in ``weights`` and ``factors``, or to -1."""
@@ -81,36 +88,31 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def informative_terms(text: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """The buckets whose presence says most about the label, by the log-likelihood ratio.
+def informative_terms(found: np.ndarray, texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Those buckets of ``found`` whose presence says most about the label, by the log-likelihood ratio.
 
-    A ratio that could be chance among so many terms doesn't count.
+    ``texts`` holds, for labels 0 and 1, the weight of the texts with each bucket, and
+    ``sizes`` that of all texts.  A ratio that could be chance among so many terms doesn't count.
     """
-    enough = np.bincount(buckets, minlength=1 << BUCKET_BITS)[buckets] >= LEAST_TEXTS
-    text, (found, buckets) = text[enough], np.unique(buckets[enough], return_inverse=True)
-    weight = importance * len(toxic) / importance.sum()
-    hits = [np.bincount(buckets, weight[text] * (toxic[text] == y), len(found)) for y in (0, 1)]
-    present, total = hits[0] + hits[1], len(toxic)
+    present, total = texts.sum(axis=0), sizes.sum()
     gain = np.zeros(len(found))
-    for y, hit in enumerate(hits):
-        size = float((weight * (toxic == y)).sum())
+    for hit, size in zip(texts, sizes, strict=True):
         for part, whole in ((hit, present), (size - hit, total - present)):
             gain += 2 * part * np.log(np.maximum(part, 1e-9) / np.maximum(whole * size / total, 1e-9))
     best = np.argsort(-gain, kind="stable")[:MOST_TERMS]
     return found[best[gain[best] > LEAST_GAIN + 2 * np.log(max(1, len(found)))]]
 
 
-def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Train on texts with labels 0 and 1, each weighted by ``importance``, by Adam on the log loss."""
-    parts = [(i, text_terms(texts.slice(i, FITTED_TEXTS))) for i in range(0, len(texts), FITTED_TEXTS)]
-    text = np.concatenate([i + text for i, (text, _) in parts])
-    buckets = np.concatenate([buckets for _, (_, buckets) in parts])
-    chosen = informative_terms(text, buckets, toxic, importance)
+def fit_toxicity_model(
+    chosen: np.ndarray, present: np.ndarray, toxic: np.ndarray, importance: np.ndarray, seed: int = 0
+) -> ToxicityModel:
+    """Train by Adam on the log loss.
+
+    ``present`` says which of the ``chosen`` buckets each text has.  Texts have the labels 0
+    and 1 in ``toxic`` and are weighted by ``importance``.
+    """
     term_of = np.full(1 << BUCKET_BITS, -1, np.int64)
     term_of[chosen] = np.arange(len(chosen))
-    present = np.zeros((len(toxic), len(chosen)), np.float32)
-    known = term_of[buckets] >= 0
-    present[text[known], term_of[buckets[known]]] = 1
     share = (importance / importance.sum()).astype(np.float32)
     random = np.random.default_rng(seed)
     bias = np.zeros(1, np.float32)
@@ -145,12 +147,26 @@ def train_toxicity_model(
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     # The sample's size is bounded, so its keys can go to every scan of the texts.
     rows = texts.join(F.broadcast(sample), "key").select("key", "label", "text")
-    held = sorted(map(tuple, rows.collect()))
+    termed = cut_lineage(with_text_columns(rows, "text", term_lists, StructType().add("terms", ArrayType(LongType())), False), "terms")
+    held = {r["label"]: r["n"] for r in termed.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not held:
         raise ValueError("there is no labelled text to learn from")
-    toxic = np.array([y for _, y, _ in held])
-    importance = np.array([1 / shares[y] for y in toxic])
-    return fit_toxicity_model(pa.array([t for _, _, t in held], pa.large_string()), toxic, importance)
+    # No text or list of all its terms is collected: first one row per bucket, then the chosen terms of each text.
+    hits = [F.count_if(F.col("label") == y).alias(f"n{y}") for y in (0, 1)]
+    counted = termed.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), *hits)
+    common = counted.where(F.col("n") >= LEAST_TEXTS).select("term", "n0", "n1").toArrow().sort_by("term")
+    weight = np.array([1 / shares.get(y, 1) for y in (0, 1)])
+    weight *= sum(held.values()) / sum(n / shares[y] for y, n in held.items())
+    with_term = np.stack([common[f"n{y}"].to_numpy() * weight[y] for y in (0, 1)])
+    chosen = informative_terms(common["term"].to_numpy(), with_term, weight * [held.get(y, 0) for y in (0, 1)])
+    wanted = F.array(*[F.lit(int(t)) for t in chosen]).cast("array<bigint>")
+    texts_terms = sorted(map(tuple, termed.select("key", "label", F.array_intersect("terms", wanted)).collect()))
+    place = {int(t): i for i, t in enumerate(chosen)}
+    present = np.zeros((len(texts_terms), len(chosen)), np.float32)
+    for row, (_, _, terms) in zip(present, texts_terms, strict=True):
+        row[[place[t] for t in terms]] = 1
+    toxic = np.array([y for _, y, _ in texts_terms])
+    return fit_toxicity_model(chosen, present, toxic, np.array([1 / shares[y] for y in toxic]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", to: str = "score") -> DataFrame:

@@ -209,6 +209,22 @@ def test_classifiers_learn_from_rows_they_are_given(spark):
     assert {(r.lang_pred, r.score) for r in predict_languages(blank, train_language_model(taught)).collect()} == {("und", 0.0)}
 
 
+def test_toxicity_training_collects_no_texts(spark):
+    # Made-up noise with an invented insult: about 50 MB, of which only 12 may be collected.
+    noise = F.expr("concat_ws('', transform(sequence(1, 20000), i -> md5(cast(concat(doc_id, ' ', i) as binary))))")
+    texts = spark.range(80).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    texts = texts.withColumn("text", F.concat(noise, F.when(F.col("toxic") == 1, " grobnik").otherwise(" hello")))
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "12m")
+    try:
+        model = train_toxicity_model(texts, texts)
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    toxic, clean = model.scores(pa.array(["grobnik", "hello"]))
+    assert toxic > clean
+
+
 def test_cleaning_keeps_columns_named_like_its_results(spark, data_root):
     folder = f"{data_root}/sf0.001"
     documents = read_table(spark, folder, "documents").orderBy("doc_id").limit(50)
