@@ -52,7 +52,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
     holds; each is compared with every row but those of its own ``key``.  Equal scores are
     ranked by the smaller key, and a query with fewer than ``k`` partners gets them all.
     Rows with a null key or vector take no part, a shorter vector counts as filled up with
-    zeros, and repeated rows are separate partners.  Products must stay below 2**53 (else
+    zeros, and repeated rows are separate partners.  A repeated query is answered once, and
+    queries that share a key but not their vector are each answered and ranked on their own.  Products must stay below 2**53 (else
     the job fails).  An empty table gives an empty result.
     """
     spark = vectors.sparkSession
@@ -92,15 +93,20 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
             middle = points @ shared.value[full].T
             slack = np.sqrt((points**2).sum(1))[:, None] * radii[full]
             order = np.argsort(slack - middle, axis=1)  # best lower bound first
-            # Of these cells' members one may be the query itself.
-            enough = (np.cumsum(sizes[full][order], axis=1) > k).argmax(axis=1)
+            # These cells' members may include all rows of the query's own key.
+            needed = k + batch.column(3).to_numpy()
+            enough = (np.cumsum(sizes[full][order], axis=1) >= needed[:, None]).argmax(axis=1)
             surely = np.take_along_axis(middle - slack, order, axis=1)[np.arange(len(points)), enough]
-            surely[sizes.sum() <= k] = -np.inf
+            surely[sizes.sum() < needed] = -np.inf
             query, cell = np.nonzero(middle + slack >= surely[:, None] - 1e-6 * (1 + np.abs(surely[:, None])))
-            columns = [*[c.take(pa.array(query)) for c in batch.columns], pa.array(full[cell], pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "vector", "cell"])
-
-    queries = placed.where("asks").select("id", "vector").mapInArrow(reach, "id long, vector array<long>, cell int")
+            columns = [*[c.take(pa.array(query)) for c in batch.columns[:3]], pa.array(full[cell], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "vector", "query", "cell"])
+
+    # Rows that share a key but not their vector are queries of their own, told apart by its hash.
+    own = placed.groupBy("id").agg(F.count(F.lit(1)).alias("own"), F.max("asks").alias("asks")).where("asks").select("id", "own")
+    distinct = placed.where("asks").select("id", "vector", F.xxhash64("vector").alias("query")).distinct()
+    asking_rows = distinct.join(own, "id").select("id", "vector", "query", "own")
+    queries = asking_rows.mapInArrow(reach, "id long, vector array<long>, query long, cell int")
     asked = placed.where("asks").count()
     query_blocks = max(1, -(-asked // BLOCK_QUERIES))
     blocks = F.element_at(F.array(*[F.lit(max(1, int(-(-n // BLOCK_VECTORS)))) for n in [*sizes, 0]]), F.col("cell") + 1)
@@ -109,32 +115,33 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
     copies = queries.select(
         "id",
         "vector",
+        "query",
         "cell",
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part"),
     )
 
     def solve(asking: pa.Table, held: pa.Table) -> pa.Table:
-        found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 3]
+        found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 4]
         if len(asking) and len(held):
             held = held.sort_by("id").combine_chunks()
             ids, asking = held["id"].to_numpy(), asking.combine_chunks()
             points = matrix(held["vector"].combine_chunks(), width)
             products = matrix(asking["vector"].combine_chunks(), width) @ points.T
-            for query, scores in zip(asking["id"].to_numpy(), products, strict=True):
-                scores[ids == query] = -np.inf
+            for key_asked, query, scores in zip(asking["id"].to_numpy(), asking["query"].to_numpy(), products, strict=True):
+                scores[ids == key_asked] = -np.inf
                 if len(scores) > k:
                     near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
                 else:
                     near = np.arange(len(scores))
                 near = near[np.argsort(-scores[near], kind="stable")][:k]
                 near = near[scores[near] > -np.inf]
-                found.append([np.full(len(near), query), ids[near], scores[near].astype(np.int64)])
+                found.append([np.full(len(near), key_asked), np.full(len(near), query), ids[near], scores[near].astype(np.int64)])
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-        return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
+        return pa.table(dict(zip(("query_id", "query", "id", "score"), columns, strict=True)))
 
     keys = ["cell", "block", "part"]
-    best = copies.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(solve, "query_id long, id long, score long")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = copies.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(solve, "query_id long, query long, id long, score long")
+    ranked = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     rank = F.row_number().over(ranked).alias("rank")
     return best.select("query_id", rank, F.col("id").alias(key), "score").where(F.col("rank") <= k)

@@ -151,6 +151,17 @@ def test_license_notices(spark):
     assert found == {(0, "MIT", 1.0), (4, "Apache-2.0", 1.0)}
 
 
+def test_top_products_of_repeated_queries(spark):
+    vectors = np.random.default_rng(6).integers(-9, 9, (90, 4))
+    rows = [(max(0, i - 20), v.tolist()) for i, v in enumerate(vectors)]  # 21 queries share the key 0
+    found = top_products(spark.createDataFrame([*rows, rows[0]], "vec_id long, vector array<long>"), F.col("vec_id") == 0, 5)
+    expected = []
+    for _, q in rows[:21]:
+        ranked = sorted((-int(np.dot(v, q)), i) for i, v in rows if i)[:5]
+        expected += [(0, n + 1, i, -s) for n, (s, i) in enumerate(ranked)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("wording", "licenses"),
     [
