@@ -12,13 +12,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankloom.llm.contamination import benchmark_overlaps
 from rankloom.llm.exact_dedup import exact_duplicates
+from rankloom.llm.fill_in_middle import fill_in_middle, original_text
 from rankloom.llm.id_files import read_token_ids, write_token_ids
 from rankloom.llm.language import LanguageModel, predict_languages, train_language_model
 from rankloom.llm.licenses import license_notices
 from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, token_pieces
 from rankloom.llm.piece_codec import decode_pieces, encode_pieces
+from rankloom.llm.source_terms import source_divergence
 from rankloom.llm.token_counts import token_counts
 from rankloom.llm.top_products import scaled, top_products, usable
 from rankloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -132,3 +135,39 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
+
+
+def source_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(lang, source, part, item, value, rank)``: how the words of each source differ from the others'."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_infills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256)``: documents to fill in.
+
+    The second digest is that of the text rebuilt from the output.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(documents, seed=7).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(), 256).alias("restored_sha256"),
+    )
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)``: benchmark passages in each document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlaps(documents, read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
