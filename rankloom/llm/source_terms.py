@@ -3,14 +3,14 @@
 For each source, the report says how far its use of words is from every other source of
 the same language, and which words it uses more than the language as a whole.
 
-A corpus repeats few different chunks (runs of text between white space) very often, so
-the work is split there:
+A corpus repeats few different chunks (runs of text between white space, without the
+punctuation around them) very often, so the work is split there:
 
 1. Map tasks count chunks per language and source.  Only these counts are shuffled.
 2. Each globally distinct chunk is cut into its terms once, and the terms are joined back.
-3. Terms are counted per source.  A chunk that occurs in fewer than three documents names
-   them all by its first and last one, which is enough to tell exactly which terms occur
-   in three documents or more.
+3. Terms are counted per source, and those of fewer than three documents are left out.  A
+   chunk in one or two documents names them all by its first and last one, so the
+   documents of a rare term can be told apart when it has several chunks.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from rankloom.session import cut_lineage
 TERM = r"[^\x00-\x60\x7B-\x7F]+"
 LOWERED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 WHITE_SPACE = byte_set(b" \t\n\v\f\r")
+# What is in no term; around a chunk it makes no difference.
+NO_TERM = "".join(c for c in map(chr, range(128)) if not c.islower())
 # A term is kept if at least three documents of its language hold it.  First and last
 # documents tell no more than that, so the number is fixed.
 LEAST_DOCUMENTS = 3
@@ -52,7 +54,7 @@ def chunk_counts(documents: DataFrame) -> DataFrame:
             row = batch.column(2).to_numpy()
             data, offsets = utf8_parts(batch.column(3))
             units = Units(LOWERED[data], offsets, WHITE_SPACE)
-            chunks = pc.ascii_trim_whitespace(units.distinct.cast(pa.large_string())).dictionary_encode()
+            chunks = pc.ascii_trim(units.distinct.cast(pa.large_string()), NO_TERM).dictionary_encode()
             size = len(chunks.dictionary) + 1  # the last one is the empty chunk of every source
             held = np.repeat(np.arange(len(row)), np.diff(units.bounds)) * size + chunks.indices.to_numpy()[units.codes]
             held, times = np.unique(held, return_counts=True)  # by document and chunk
@@ -86,18 +88,31 @@ def chunk_counts(documents: DataFrame) -> DataFrame:
 
 
 def usual_terms(found: DataFrame) -> DataFrame:
-    """``(lang, term)``: the terms of ``LEAST_DOCUMENTS`` documents or more of a language."""
-    # A chunk in enough documents stands for three that no other chunk can add to.
-    enough = F.array(*[F.lit(-i).cast("long") for i in range(1, LEAST_DOCUMENTS + 1)])
-    known = F.when(F.col("n_documents") >= LEAST_DOCUMENTS, enough).otherwise(F.array("first", "last"))
-    holders = found.select("lang", "term", F.explode(known).alias("document")).distinct()
-    return holders.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= LEAST_DOCUMENTS).drop("holders")
+    """``(lang, source, term, n, lang_n)``: counts of terms in ``LEAST_DOCUMENTS`` documents of a language or more.
+
+    ``found`` has one row for each term of each chunk of a source.  A document has one
+    source, so the chunk in most documents gives a source's least number of them, and the
+    sum over its chunks the largest.  Only where the two leave it open are documents compared.
+    """
+    per_source = found.groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.max("n_documents").alias("least"), F.sum("n_documents").alias("most")
+    )
+    of_term = Window.partitionBy("lang", "term")
+    sums = {"lang_n": F.sum("n").over(of_term), "least": F.sum("least").over(of_term), "most": F.sum("most").over(of_term)}
+    likely = cut_lineage(per_source.withColumns(sums).where(F.col("most") >= LEAST_DOCUMENTS), "terms")
+    is_open = F.col("least") < LEAST_DOCUMENTS
+    asked = likely.where(is_open).select("lang", "term").distinct()
+    holders = found.join(asked, ["lang", "term"]).select("lang", "term", F.explode(F.array("first", "last")).alias("document")).distinct()
+    enough = holders.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= LEAST_DOCUMENTS)
+    settled = likely.where(~is_open).union(likely.where(is_open).join(enough, ["lang", "term"], "left_semi").select(likely.columns))
+    return settled.select("lang", "source", "term", "n", "lang_n")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
     """A term's share of all terms, in billionths, as if each had occurred once more; at least 1."""
-    scaled = (n + 1).cast("decimal(19,0)") * F.lit(SHARE_UNIT).cast("decimal(10,0)")
-    return F.call_function("div", scaled, (total + terms).cast("decimal(19,0)")) + 1
+    exact = (n + 1).cast("decimal(19,0)") * F.lit(SHARE_UNIT).cast("decimal(10,0)")
+    in_long = F.call_function("div", (n + 1) * SHARE_UNIT, total + terms)  # quicker, where it can't overflow
+    return F.when(n < SHARE_UNIT, in_long).otherwise(F.call_function("div", exact, (total + terms).cast("decimal(19,0)"))) + 1
 
 
 def excess(p: Column, q: Column) -> Column:
@@ -158,9 +173,7 @@ def source_divergence(
     terms = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
     found = cut_lineage(chunks.join(terms, "chunk").drop("chunk"), "found")
 
-    counts = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(usual_terms(found), ["lang", "term"])
-    of_term = Window.partitionBy("lang", "term")
-    counts = cut_lineage(counts.withColumn("lang_n", F.sum("n").over(of_term)), "terms")
+    counts = cut_lineage(usual_terms(found), "usual")
     n_terms = counts.select("lang", "term").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     in_lang = Window.partitionBy("lang")
