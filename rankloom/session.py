@@ -8,9 +8,13 @@ so a lost executor only costs recomputation back to the last written table.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder, and name in the catalog if any, of each table that this process wrote here.
+_written: WeakKeyDictionary[DataFrame, tuple[str, str | None]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of hash partitions used for page-keyed tables.
@@ -55,7 +59,26 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/rankloom_{label}_{uuid.uuid4().hex[:16]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path, None
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`cut_lineage` or :func:`bucketed_table` returned in this run.
+
+    Call it once everything that reads them has itself been written.  Other DataFrames
+    are left alone.
+    """
+    for table in tables:
+        path, name = _written.pop(table, (None, None))
+        if path is None:
+            continue
+        spark = table.sparkSession
+        if name is not None:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def bucketed_table(df: DataFrame, key: str, label: str, partitioned: bool = False) -> DataFrame:
@@ -77,5 +100,8 @@ def bucketed_table(df: DataFrame, key: str, label: str, partitioned: bool = Fals
     name = f"rankloom_{label}_{uuid.uuid4().hex[:16]}"
     buckets = shuffle_partitions(spark)
     rows = df if partitioned else df.repartition(buckets, key)
-    rows.write.format("parquet").bucketBy(buckets, key).option("path", f"{base}/tables/{name}").saveAsTable(name)
-    return spark.table(name)
+    path = f"{base}/tables/{name}"
+    rows.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    _written[table] = path, name
+    return table
