@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.session import cut_lineage
+from rankloom.session import cut_lineage, discard
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while not _only_stars(edges):
         both = edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "near")
-        edges = _tied(both, F.col("near") > F.col("node"))
-        edges = _tied(edges.toDF("node", "near"), F.lit(True))
+        halfway = _tied(both, F.col("near") > F.col("node"))
+        discard(edges)
+        edges = _tied(halfway.toDF("node", "near"), F.lit(True))
+        discard(halfway)
     members = edges.toDF("node", "component")
     return members.union(members.select("component", "component").distinct())
 
@@ -33,7 +35,9 @@ def _tied(near: DataFrame, which: F.Column) -> DataFrame:
     least = cut_lineage(near.groupBy("node").agg(F.least("node", F.min("near")).alias("least")), "least")
     tied = near.where(which).join(least, "node").select(F.col("near").alias("high"), F.col("least").alias("low"))
     own = least.select(F.col("node").alias("high"), F.col("least").alias("low"))
-    return cut_lineage(tied.union(own).where("high != low").distinct(), "links")
+    links = cut_lineage(tied.union(own).where("high != low").distinct(), "links")
+    discard(least)
+    return links
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -6,17 +6,16 @@ their sets overlap by at least 75 % of their union, and groups are connected com
 1. **Signatures.**  One-permutation hashing takes a single hash per shingle, deals the
    hashes into 128 bins and keeps the least of each.  Optimal densification fills an empty
    bin from a randomly chosen full one.  32 bands of four bins are the document's buckets:
-   two sets that overlap by 75 % share none with a probability of 5 in a million.
+   two sets that overlap by 75 % share none with a probability of 5 in a million.  Small
+   sets, for which that does not hold, have buckets of single shingles that never fail.
 2. **Stars.**  Documents with equal sets are one node.  In every bucket each node is paired
-   with the smallest one only, so a bucket of n nodes gives n - 1 pairs.
-3. **Confirmation.**  The exact overlap of the full sets decides about every pair.
-4. **The rest.**  Where a bucket still holds nodes of several components, a link between
-   two outer points of a star may be missing.  Each node outside the bucket's largest
-   component is paired with the most similar node of another one, by their signatures, and
-   those pairs are confirmed like the others.  Buckets where a node has further partners
-   are looked at again with the components found by then, and with 16 times as many
-   partners per node, until no node has any left.  So no link is given up, and the pairs
-   of a group that has become one component are never listed.
+   with one center only, so a bucket of n nodes gives n - 1 pairs.  The exact overlap of
+   the full sets decides about them.
+3. **The rest.**  Where a bucket still holds nodes of several components, a link between
+   two outer points of a star may be missing.  There, each node outside the bucket's largest
+   component is compared with all nodes of other ones, on their full sets, inside the
+   bucket's task.  The task returns only links that join two components, so n nodes give at
+   most n - 1 of them, however many pairs it looked at.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from rankloom.llm.components import connected_components
 from rankloom.llm.text_columns import with_text_columns
-from rankloom.llm.text_units import Units, byte_set, utf8_parts
-from rankloom.session import cut_lineage
+from rankloom.llm.text_units import Units, byte_set, ragged, utf8_parts
+from rankloom.session import cut_lineage, discard
 
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 75  # per cent of the union
@@ -41,11 +40,15 @@ BIN_BITS = 7
 BINS = 1 << BIN_BITS
 BAND_BINS = 4
 BANDS = BINS // BAND_BINS
-# Nodes of one bucket that are compared with each other in one task.
+# Nodes of one bucket, and their shingles, that are compared with each other in one task.
 BLOCK_NODES = 1000
+BLOCK_SHINGLES = 2_000_000
 # Of two sets that overlap by 75 %, 96 bins agree on average, give or take 5.  Fewer than
-# this many agree with a probability of about one in a million.
+# this many agree with a probability of about one in a million, unless the sets are small.
 LEAST_BINS = 72
+SMALL_SET = 32
+# Sets up to this size also have buckets of single shingles.
+INDEXED_SET = 20
 
 BLANKS = b" \t\n\v\f\r"
 SEPARATORS = byte_set(BLANKS)
@@ -115,6 +118,15 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), (mixed(dense) >> np.uint64(56)).astype(np.uint8)
 
 
+def least_shingles(found: np.ndarray) -> np.ndarray:
+    """Buckets for a small set: any other one that overlaps with it enough has one in common.
+
+    At most a quarter of a set can be missing in the other one, so of the least shingles, one
+    more than that quarter, the two sets share at least the least common one.
+    """
+    return found[: len(found) // 4 + 1] if 0 < len(found) <= INDEXED_SET else found[:0]
+
+
 def long_lists(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
     """An Arrow array of lists of 64-bit numbers."""
     ends = np.cumsum([0, *map(len, rows)])
@@ -122,30 +134,45 @@ def long_lists(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
+def set_ids(sets: list[np.ndarray]) -> pa.Array:
+    """An id for each set, equal for equal sets; null for an empty one."""
+    return pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
+
+
 def with_signatures(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` without ``text``, with ``n_shingles``, ``set_id`` (equal for equal sets), ``bands`` and ``sketch``."""
+    """``documents`` without ``text``, with ``n_shingles``, ``set_id``, ``buckets`` and ``sketch``."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts)
-        ids = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
         keys, sketches = signatures(sets)
         sizes = pa.array([len(s) for s in sets], pa.int64())
-        return [sizes, pa.array(ids, pa.binary()), long_lists(keys), pa.array([s.tobytes() for s in sketches], pa.binary())]
+        buckets = long_lists([np.concatenate([k, least_shingles(s).view(np.int64)]) for k, s in zip(keys, sets, strict=True)])
+        return [sizes, set_ids(sets), buckets, pa.array([s.tobytes() for s in sketches], pa.binary())]
 
-    fields = StructType().add("n_shingles", "long").add("set_id", "binary").add("bands", ArrayType(LongType())).add("sketch", "binary")
+    fields = StructType().add("n_shingles", "long").add("set_id", "binary").add("buckets", ArrayType(LongType())).add("sketch", "binary")
     return with_text_columns(documents, text, sign, fields, keep_text=False)
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of keys whose full sets in ``documents`` (``key``, ``text``) overlap enough."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    fields = StructType().add("shingles", ArrayType(LongType()))
-    sets = cut_lineage(
-        with_text_columns(
-            documents.join(asked, "key", "left_semi"), "text", lambda t: [long_lists(shingle_sets(t))], fields, False
-        ),
-        "shingles",
-    )
+def full_sets(asked: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of the ``asked`` nodes, from the texts of ``documents`` (``key``, ``text``)."""
+    wanted = cut_lineage(nodes.join(asked, "node", "left_semi").select("key", "set_id", "node"), "wanted")
+    texts = documents.select("key", "text").join(wanted.select("key").distinct(), "key", "left_semi")
+
+    def cut(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(texts)
+        return [set_ids(sets), long_lists(sets)]
+
+    fields = StructType().add("set_id", "binary").add("shingles", ArrayType(LongType()))
+    sets = with_text_columns(texts, "text", cut, fields, False)
+    # Rows may share a key, with the same text or another one.
+    found = sets.join(wanted, ["key", "set_id"]).select("node", "shingles").dropDuplicates(["node"])
+    found = cut_lineage(found, "shingles")
+    discard(wanted)
+    return found
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of nodes whose full ``sets`` overlap enough."""
     first, second = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
@@ -161,116 +188,142 @@ def sketch_rows(sketches: pa.Array) -> np.ndarray:
 
 
 def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sketches agree in at least ``LEAST_BINS`` bins."""
-    first, second = nodes.select("node", "sketch").toDF("a", "one"), nodes.select("node", "sketch").toDF("b", "two")
+    """The ``pairs`` (``a``, ``b``) whose sketches agree in at least ``LEAST_BINS`` bins, or that have a small set."""
+    of_node = nodes.select("node", "sketch", "n_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = (sketch_rows(batch.column(2)) == sketch_rows(batch.column(3))).sum(axis=1) >= LEAST_BINS
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+            yield batch.select(["a", "b"]).filter(pa.array(alike | (batch.column(4).to_numpy() < SMALL_SET)))
 
-    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "one", "two")
-    return joined.mapInArrow(compare, "a long, b long")
+    joined = pairs.join(of_node.toDF("a", "one", "size_a"), "a").join(of_node.toDF("b", "two", "size_b"), "b")
+    return joined.select("a", "b", "one", "two", F.least("size_a", "size_b").alias("size")).mapInArrow(compare, "a long, b long")
 
 
-def outside_partners(members: DataFrame, most: int) -> DataFrame:
-    """``(bucket, a, b, more)``: pairs of a node with one of another component in its bucket.
+def joining_links(members: DataFrame) -> DataFrame:
+    """``(a, b)``: links between nodes of different components of a bucket, enough to join all that are linked.
 
-    ``members``: ``bucket``, ``node``, ``component``, ``n_shingles``, ``sketch`` and, for the
-    bucket, ``main`` (its largest component), ``size`` and ``outer`` (nodes outside ``main``).
-    Every pair of two components has an outer node, so only outer nodes look for partners.
-    Each gives the ``most`` similar ones, whose sketches agree in at least ``LEAST_BINS``
-    bins; ``more`` says that it has others.  Large buckets are compared block by block.
+    ``members``: ``bucket``, ``node``, ``component``, ``buckets``, ``sketch``, ``shingles`` and,
+    for the bucket, ``main`` (its largest component) and how many blocks its nodes outside
+    ``main`` (``asking``) and all its nodes (``asked``) are dealt to.  Of any two components one
+    lies outside ``main``, so only those nodes look for partners.  Two nodes are compared only
+    in the first bucket that they share.
     """
-    asking, asked = F.ceil(F.col("outer") / BLOCK_NODES), F.ceil(F.col("size") / BLOCK_NODES)
 
-    def every(blocks: F.Column) -> F.Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
+    def every(blocks: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    def own(blocks: F.Column) -> F.Column:
-        return F.pmod(F.xxhash64("node"), blocks)
+    def own(blocks: str) -> F.Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
 
-    columns = ["bucket", "row", "column", "asks", "node", "component", "n_shingles", "sketch"]
+    columns = ["bucket", "row", "column", "asks", "node", "component", "buckets", "sketch", "shingles"]
     seekers = members.where("component != main").withColumn("asks", F.lit(True))
-    seekers = seekers.withColumn("row", own(asking)).withColumn("column", every(asked)).select(columns)
-    others = members.withColumn("asks", F.lit(False)).withColumn("column", own(asked)).withColumn("row", every(asking))
+    seekers = seekers.withColumn("row", own("asking")).withColumn("column", every("asked")).select(columns)
+    others = members.withColumn("asks", F.lit(False)).withColumn("column", own("asked")).withColumn("row", every("asking"))
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("node").combine_chunks()
-        node, component, size, asks = (group[c].to_numpy() for c in ("node", "component", "n_shingles", "asks"))
-        sketch = sketch_rows(group["sketch"])
-        found = []
+        group = group.combine_chunks()
+        asks = group["asks"].to_numpy()
+        component = group["component"].to_numpy().copy()
+        node, bucket, sketch = group["node"].to_numpy(), group["bucket"][0].as_py(), sketch_rows(group["sketch"])
+        bands = group["buckets"].combine_chunks()
+        sets = group["shingles"].combine_chunks()
+        starts, size = sets.offsets.to_numpy()[:-1].astype(np.int64), sets.value_lengths().to_numpy().astype(np.int64)
+        shingles = sets.values.to_numpy().view(np.uint64)
+        first = bands.offsets.to_numpy()[:-1]
+        common_bands = bands.values.to_numpy()[first[:, None] + np.arange(BANDS)]
+        links = []
         for i in np.flatnonzero(asks):
             near = np.minimum(size[i], size) * 100 >= np.maximum(size[i], size) * LEAST_OVERLAP
             rest = np.flatnonzero(near & ~asks & (component != component[i]))
-            common = (sketch[rest] == sketch[i]).sum(axis=1)
-            alike = common >= LEAST_BINS
-            best = rest[alike][np.argsort(-common[alike], kind="stable")]
-            found += [(*sorted((int(node[i]), int(node[j]))), len(best) > most) for j in best[:most]]
-        pairs = np.array(found, np.int64).reshape(-1, 3)
-        bucket = group["bucket"].combine_chunks()[:1].take(pa.array(np.zeros(len(pairs), np.int64)))
-        return pa.table({"bucket": bucket, "a": pairs[:, 0], "b": pairs[:, 1], "more": pairs[:, 2].astype(bool)})
+            shared = common_bands[rest] == common_bands[i]
+            place = shared.argmax(axis=1)
+            here = (common_bands[i, place] == bucket) | ~shared.any(axis=1)
+            rest = rest[here]
+            small = np.minimum(size[i], size[rest]) < SMALL_SET
+            rest = rest[small | ((sketch[rest] == sketch[i]).sum(axis=1) >= LEAST_BINS)]
+            if not len(rest):
+                continue
+            mine = shingles[starts[i] : starts[i] + size[i]]
+            theirs = shingles[ragged(starts[rest], size[rest])]
+            found = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+            both = np.add.reduceat(found.astype(np.int64), np.cumsum(size[rest]) - size[rest])
+            for j in rest[both * 100 >= (size[i] + size[rest] - both) * LEAST_OVERLAP]:
+                if component[j] != component[i]:
+                    component[component == component[j]] = component[i]
+                    links.append((int(node[i]), int(node[j])))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     dealt = seekers.union(others.select(columns))
-    return dealt.groupBy("bucket", "row", "column").applyInArrow(compare, "bucket long, a long, b long, more boolean")
+    return dealt.groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``(key, n_shingles, component_id, kept)``: one row per document.
+def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(key, *carry, n_shingles, component_id, kept)``: one row per document.
 
     ``component_id`` is the smallest key that can be reached over links, and the document
     with that key is ``kept``.  Words are separated by ASCII white space, and A-Z count as
     a-z.  A text with fewer than five words is one shingle; a null text, or one without a
-    word, has none and is linked with nothing.  Rows that repeat a key
-    are each placed by their own text.  ``key`` is a whole number; a row without one is kept
-    and has no component.
-    An empty table gives an empty result.  Other columns are not read.
+    word, has none and is linked with nothing.  Rows that repeat a key are each placed by
+    their own text.  ``key`` is a whole number; a row without one is kept and has no
+    component.  An empty table gives an empty result.  Columns not named in ``carry`` are
+    not read.
     """
-    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    carried = [f"c{i}" for i in range(len(carry))]
+    rows = documents.select(
+        F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *[F.col(c).alias(n) for c, n in zip(carry, carried, strict=True)]
+    )
     signed = cut_lineage(with_signatures(rows), "signatures")
     usable = signed.where("key is not null and n_shingles > 0")
-    nodes = cut_lineage(
-        usable.groupBy("set_id")
-        .agg(F.min(F.struct("key", "n_shingles", "bands", "sketch")).alias("least"))
-        .select("set_id", F.col("least.key").alias("node"), "least.n_shingles", "least.bands", "least.sketch"),
-        "nodes",
-    )
-    buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
+    least = usable.groupBy("set_id").agg(F.min(F.struct("key", "n_shingles", "buckets", "sketch")).alias("least"))
+    nodes = cut_lineage(least.select(F.monotonically_increasing_id().alias("node"), "set_id", "least.*"), "nodes")
+
+    buckets = nodes.select(F.explode("buckets").alias("bucket"), "node")
     counted = buckets.groupBy("bucket").agg(F.min("node").alias("center"), F.count(F.lit(1)).alias("size"))
     centers = cut_lineage(counted.where("size > 1"), "centers")
     stars = buckets.join(centers, "bucket").where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
     likely = cut_lineage(likely_pairs(stars, nodes), "likely")
-    found = connected_components(confirmed_links(likely, rows))
+    sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, rows)
+    found = cut_lineage(connected_components(confirmed_links(likely, sets)), "found")
+    discard(likely, sets)
+
     # A bucket of two is settled: its only pair was a star.
-    crowded = centers.where("size > 2").select("bucket")
-    judged, most = likely, 1
-    while True:
-        placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = placed.select(F.explode("bands").alias("bucket"), "node", "component", "n_shingles", "sketch")
-        parts = members.join(crowded, "bucket").groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed_buckets = cut_lineage(
-            parts.groupBy("bucket")
-            .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"))
-            .select("bucket", F.col("largest.component").alias("main"), "size", (F.col("size") - F.col("largest.n")).alias("outer"))
-            .where("outer > 0"),
-            "mixed",
-        )
-        if mixed_buckets.isEmpty():
-            break
-        partners = cut_lineage(outside_partners(members.join(mixed_buckets, "bucket"), most), "partners")
-        fresh = cut_lineage(partners.select("a", "b").distinct().join(judged, ["a", "b"], "left_anti"), "fresh")
-        if not fresh.isEmpty():
-            found = connected_components(confirmed_links(fresh, rows).union(found))
-            judged = judged.union(fresh)
-        crowded = partners.where("more").select("bucket").distinct()
-        if crowded.isEmpty():
-            break
-        most *= 16
-    of_set = nodes.select("set_id", "node").join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
-    joined = signed.select("key", "n_shingles", "set_id").join(of_set, "set_id", "left")
-    component_id = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
-    return joined.select(
+    crowded = buckets.join(centers.where("size > 2").select("bucket"), "bucket").join(found, "node", "left")
+    crowded = crowded.join(nodes.select("node", "n_shingles"), "node").withColumn("component", F.coalesce("component", "node"))
+    parts = crowded.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("n", "component", "shingles"))
+    mixed_buckets = parts.groupBy("bucket").agg(largest.alias("largest"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+
+    def blocks(n: F.Column, shingles: F.Column) -> F.Column:
+        return F.ceil(F.greatest(n / BLOCK_NODES, shingles / BLOCK_SHINGLES))
+
+    outer, outer_shingles = F.col("n") - F.col("largest.n"), F.col("shingles") - F.col("largest.shingles")
+    mixed_buckets = cut_lineage(
+        mixed_buckets.where(outer > 0).select(
+            "bucket",
+            F.col("largest.component").alias("main"),
+            blocks(outer, outer_shingles).alias("asking"),
+            blocks(F.col("n"), F.col("shingles")).alias("asked"),
+        ),
+        "mixed",
+    )
+    members = cut_lineage(crowded.join(mixed_buckets, "bucket").select("bucket", "node", "component", "main", "asking", "asked"), "members")
+    sets = full_sets(members.select("node").distinct(), nodes, rows)
+    compared = sets.join(nodes.select("node", "buckets", "sketch"), "node").join(members, "node")
+    links = cut_lineage(joining_links(compared), "links")
+    joined = cut_lineage(connected_components(links.union(found)), "joined")
+    discard(centers, found, mixed_buckets, members, sets, links)
+
+    of_component = joined.join(nodes.select("node", "key"), "node").groupBy("component").agg(F.min("key").alias("component_id"))
+    least_key = joined.join(of_component, "component").select("node", "component_id")
+    of_set = nodes.select("set_id", "node", "key").join(least_key, "node", "left")
+    of_set = of_set.select("set_id", F.coalesce("component_id", "key").alias("component_id"))
+    placed = signed.select("key", *carried, "n_shingles", "set_id").join(of_set, "set_id", "left")
+    component_id = F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key"))
+    return placed.select(
         F.col("key").alias(key),
+        *[F.col(n).alias(c) for c, n in zip(carry, carried, strict=True)],
         "n_shingles",
         component_id.alias("component_id"),
         (F.col("key").isNull() | (F.col("key") == component_id)).alias("kept"),

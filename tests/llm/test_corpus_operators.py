@@ -131,6 +131,51 @@ def test_near_duplicates_against_all_pairs(spark):
     }
 
 
+def test_near_duplicates_of_small_sets_and_repeated_keys(spark):
+    random = np.random.default_rng(8)
+    texts = []
+    for _ in range(300):  # five to eight words: one shingle to four
+        words = [f"w{n}" for n in random.integers(0, 10**6, 8)]
+        texts += [" ".join(words), " ".join(words[:7]), " ".join(words[:5])]
+    texts += [" ".join(["same", *"abcd", *map(str, random.integers(0, 99, 4))]) for _ in range(60)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert all(found[i + 1] == found[i] == i for i in range(0, 900, 3))
+    assert all(found[i + 2] == i + 2 for i in range(0, 900, 3))
+    # Two texts share the key 5; only one of them is like the text of 3.
+    words = [f"v{n}" for n in range(60)]
+    rows = [(3, " ".join(words), "a"), (5, " ".join([*words, "more"]), "b"), (5, "Something else is written here.", "c")]
+    placed = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, tag string"), carry=("tag",))
+    assert {(r.doc_id, r.tag, r.component_id) for r in placed.collect()} == {(3, "a", 3), (5, "b", 3), (5, "c", 5)}
+
+
+def test_large_group_of_near_copies(spark):
+    # Every copy changes some words of one text, so most copies are too far from most others.
+    random = np.random.default_rng(9)
+    base = [f"w{n}" for n in range(150)]
+    texts = []
+    for i in range(700):
+        words = list(base)
+        for at in random.integers(0, 150, 3 + i % 3):
+            words[at] = f"new{random.integers(0, 10**9)}"
+        texts.append(" ".join(words))
+    sets = [frozenset(tuple(t.split()[i : i + 5]) for i in range(146)) for t in texts]
+    root = list(range(len(texts)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                one, other = top(i), top(j)
+                root[max(one, other)] = min(one, other)
+    found = near_duplicates(table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: top(i) for i in range(len(texts))}
+    assert 1 < len(set(map(top, range(len(texts))))) < len(texts)
+
+
 def test_top_products_against_all_pairs(spark):
     random = np.random.default_rng(5)
     vectors = random.integers(-9, 9, (300, 4))
