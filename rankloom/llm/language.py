@@ -142,6 +142,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", label: str = "
     """Fit on a bounded sample: windows of about ``SAMPLED_TEXTS`` texts of each language.
 
     Rows without a text or a language are not used.  Windows lie anywhere in a text.
+    Without any such row the model knows no language.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
     sample, _ = sample_by_label(rows.where("length(text) > 0"), "label", "key", SAMPLED_TEXTS)
@@ -151,7 +152,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", label: str = "
     cut = F.explode(F.array(*[F.substring("text", b, F.lit(WINDOW)) for b in begins]))
     taken = sorted(map(tuple, sample.select("label", cut.alias("text")).collect()))
     if not taken:
-        raise ValueError("there is no text with a language to learn from")
+        return LanguageModel([], *[np.zeros(0)] * 5)
     data, offsets = utf8_parts(pa.array([t for _, t in taken]))
     return fit_language_model(window_bytes(data, offsets[:-1], offsets[1:]), [label for label, _ in taken])
 
@@ -160,12 +161,14 @@ def predict_languages(documents: DataFrame, model: LanguageModel, text: str = "t
     """``documents`` with ``lang_pred`` and ``score``, from the whole text alone.
 
     ``score`` is the probability of the language predicted.  A text that is null or has
-    no letter gives ``und`` and 0.  Repeated rows stay; an empty table gives an empty one.
+    no letter gives ``und`` and 0, and so do all texts if the model knows no language.  Repeated rows stay; an empty table gives an empty one.
     Other columns may hold anything, but must not have these two names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> list[pa.Array]:
+        if not shared.value.languages:
+            return [pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))]
         scores = language_scores(shared.value, texts)
         known = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
         languages = np.array([*shared.value.languages, UNDETERMINED], dtype=object)

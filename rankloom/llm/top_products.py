@@ -21,6 +21,8 @@ from rankloom.session import cut_lineage
 PIVOTS = 64
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
+# Doubles hold whole numbers exactly up to here.
+EXACT_DOUBLES = 2.0**53
 
 
 def scaled(vector: str, factor: int = 1024) -> Column:
@@ -34,17 +36,36 @@ def usable(vector: str) -> Column:
     return F.coalesce(~odd, F.lit(False))
 
 
-def matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of doubles; a short one is filled up with zeros."""
+def matrix(vectors: pa.Array, width: int, kind: type = np.float64) -> np.ndarray:
+    """The vectors as rows of numbers; a short one is filled up with zeros."""
     sizes = np.diff(vectors.offsets.to_numpy())
     flat = vectors.flatten().to_numpy()
     if (sizes == width).all():
-        return flat.reshape(len(vectors), width).astype(np.float64)
-    rows = np.zeros((len(vectors), width))
+        return flat.reshape(len(vectors), width).astype(kind)
+    rows = np.zeros((len(vectors), width), kind)
     rows[np.arange(width) < sizes[:, None]] = flat
     return rows
 
 
+def cells_to_search(
+    points: np.ndarray, needed: np.ndarray, centres: np.ndarray, sizes: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, cell)``: the cells that can hold one of a query's best products.
+
+    ``points`` are the queries, each of which is sure to find its best in any cells with
+    ``needed`` vectors in all.  Cells have ``sizes``, and ``radii`` around their ``centres``.
+    """
+    middle = points @ centres.T
+    slack = np.sqrt((points**2).sum(1))[:, None] * radii
+    # Room for rounding, in proportion to what was added up.
+    slack += 1e-9 * np.sqrt((points**2).sum(1))[:, None] * (1 + np.sqrt((centres**2).sum(1)))
+    order = np.argsort(slack - middle, axis=1)  # best lower bound first
+    enough = (np.cumsum(sizes[order], axis=1) >= needed[:, None]).argmax(axis=1)
+    surely = np.take_along_axis(middle - slack, order, axis=1)[np.arange(len(points)), enough]
+    surely[sizes.sum() < needed] = -np.inf
+    return np.nonzero(middle + slack >= surely[:, None])
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", vector: str = "vector") -> DataFrame:
     """``(query_id, rank, key, score)``: each query's ``k`` vectors with the largest inner products.
 
@@ -53,8 +74,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
     ranked by the smaller key, and a query with fewer than ``k`` partners gets them all.
     Rows with a null key or vector take no part, a shorter vector counts as filled up with
     zeros, and repeated rows are separate partners.  A repeated query is answered once, and
-    queries that share a key but not their vector are each answered and ranked on their own.  Products must stay below 2**53 (else
-    the job fails).  An empty table gives an empty result.
+    queries that share a key but not their vector are each answered and ranked on their own.  Products must fit 64-bit whole
+    numbers.  An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -63,9 +84,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
     pivots = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
     extent = rows.agg(F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs)))).first()
     width = extent[0] or 0
-    if width * float(extent[1] or 0) ** 2 >= 2.0**53:
-        raise ValueError("the vectors' products are too large to be exact")
+    kind = np.float64 if width * float(extent[1] or 0) ** 2 < EXACT_DOUBLES else np.int64
+    if not width:  # no vectors, or only empty ones, whose products are all 0
+        width = 1
     centres = np.array([[*p[0], *[0] * (width - len(p[0]))] for p in pivots], np.float64).reshape(-1, width)
+    if not len(centres):
+        centres = np.zeros((1, width))
     shared = spark.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,16 +113,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.flatnonzero(sizes)
         for batch in batches:
-            points = matrix(batch.column(1), width)
-            middle = points @ shared.value[full].T
-            slack = np.sqrt((points**2).sum(1))[:, None] * radii[full]
-            order = np.argsort(slack - middle, axis=1)  # best lower bound first
             # These cells' members may include all rows of the query's own key.
             needed = k + batch.column(3).to_numpy()
-            enough = (np.cumsum(sizes[full][order], axis=1) >= needed[:, None]).argmax(axis=1)
-            surely = np.take_along_axis(middle - slack, order, axis=1)[np.arange(len(points)), enough]
-            surely[sizes.sum() < needed] = -np.inf
-            query, cell = np.nonzero(middle + slack >= surely[:, None] - 1e-6 * (1 + np.abs(surely[:, None])))
+            query, cell = cells_to_search(matrix(batch.column(1), width), needed, shared.value[full], sizes[full], radii[full])
             columns = [*[c.take(pa.array(query)) for c in batch.columns[:3]], pa.array(full[cell], pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "vector", "query", "cell"])
 
@@ -106,36 +123,36 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_i
     own = placed.groupBy("id").agg(F.count(F.lit(1)).alias("own"), F.max("asks").alias("asks")).where("asks").select("id", "own")
     distinct = placed.where("asks").select("id", "vector", F.xxhash64("vector").alias("query")).distinct()
     asking_rows = distinct.join(own, "id").select("id", "vector", "query", "own")
-    queries = asking_rows.mapInArrow(reach, "id long, vector array<long>, query long, cell int")
-    asked = placed.where("asks").count()
-    query_blocks = max(1, -(-asked // BLOCK_QUERIES))
-    blocks = F.element_at(F.array(*[F.lit(max(1, int(-(-n // BLOCK_VECTORS)))) for n in [*sizes, 0]]), F.col("cell") + 1)
-    every = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    data = placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), every.alias("part"))
-    copies = queries.select(
-        "id",
-        "vector",
-        "query",
-        "cell",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part"),
-    )
+    queries = cut_lineage(asking_rows.mapInArrow(reach, "id long, vector array<long>, query long, cell int"), "queries")
+    asked = np.zeros(len(centres), np.int64)
+    for r in queries.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
+        asked[r["cell"]] = r["n"]
+
+    def blocks(numbers: np.ndarray, most: int) -> Column:
+        """How many blocks of ``most`` rows each cell's rows are dealt to."""
+        return F.element_at(F.array(*[F.lit(int(-(-n // most))) for n in numbers]), F.col("cell") + 1)
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    # Vectors are copied once per block of the queries that ask for their cell, if any do.
+    held, asking = blocks(sizes, BLOCK_VECTORS), blocks(asked, BLOCK_QUERIES)
+    data = placed.where(asking > 0).select("id", "vector", "cell", F.pmod(F.xxhash64("id"), held).cast("int").alias("block"), every(asking).alias("part"))
+    part = F.pmod(F.xxhash64("id"), asking).cast("int").alias("part")
+    copies = queries.select("id", "vector", "query", "cell", every(held).alias("block"), part)
 
     def solve(asking: pa.Table, held: pa.Table) -> pa.Table:
         found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 4]
         if len(asking) and len(held):
             held = held.sort_by("id").combine_chunks()
             ids, asking = held["id"].to_numpy(), asking.combine_chunks()
-            points = matrix(held["vector"].combine_chunks(), width)
-            products = matrix(asking["vector"].combine_chunks(), width) @ points.T
+            points = matrix(held["vector"].combine_chunks(), width, kind)
+            products = matrix(asking["vector"].combine_chunks(), width, kind) @ points.T
             for key_asked, query, scores in zip(asking["id"].to_numpy(), asking["query"].to_numpy(), products, strict=True):
-                scores[ids == key_asked] = -np.inf
-                if len(scores) > k:
-                    near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                else:
-                    near = np.arange(len(scores))
+                near = np.flatnonzero(ids != key_asked)
+                if len(near) > k:
+                    near = near[scores[near] >= np.partition(scores[near], -k)[-k]]
                 near = near[np.argsort(-scores[near], kind="stable")][:k]
-                near = near[scores[near] > -np.inf]
                 found.append([np.full(len(near), key_asked), np.full(len(near), query), ids[near], scores[near].astype(np.int64)])
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
         return pa.table(dict(zip(("query_id", "query", "id", "score"), columns, strict=True)))

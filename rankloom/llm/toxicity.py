@@ -140,7 +140,7 @@ def train_toxicity_model(
     """Fit on a bounded sample: about ``SAMPLED_TEXTS`` whole texts of each label.
 
     A row counts for as many as it stands for in ``labels``.  Rows with a null label or
-    text are not used.
+    text are not used.  Without any other, the model takes no text for toxic.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     sample, shares = sample_by_label(known, "label", "key", SAMPLED_TEXTS)
@@ -150,7 +150,7 @@ def train_toxicity_model(
     termed = cut_lineage(with_text_columns(rows, "text", term_lists, StructType().add("terms", ArrayType(LongType())), False), "terms")
     held = {r["label"]: r["n"] for r in termed.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not held:
-        raise ValueError("there is no labelled text to learn from")
+        return ToxicityModel(np.full(1 << BUCKET_BITS, -1, np.int64), -np.inf, np.zeros(0), np.zeros((0, FACTORS)))
     # No text or list of all its terms is collected: first one row per bucket, then the chosen terms of each text.
     hits = [F.count_if(F.col("label") == y).alias(f"n{y}") for y in (0, 1)]
     counted = termed.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), *hits)

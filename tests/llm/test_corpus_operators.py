@@ -21,7 +21,7 @@ from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, packing_plan, token_pieces
 from rankloom.llm.piece_codec import decode_pieces, encode_pieces
 from rankloom.llm.token_counts import token_counts
-from rankloom.llm.top_products import top_products
+from rankloom.llm.top_products import cells_to_search, top_products
 from rankloom.llm.toxicity import score_toxicity, train_toxicity_model
 from rankloom.sources.text import read_table
 
@@ -189,6 +189,23 @@ def test_top_products_against_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_large_products_are_exact(spark):
+    vectors = [[100_000 * 1024 + i, 2**30 + 7 * i, -(2**29)] for i in range(40)]
+    rows = [(i, v) for i, v in enumerate(vectors)]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 3)
+    expected = set()
+    for q in (0, 20):
+        ranked = sorted((-sum(a * b for a, b in zip(v, vectors[q], strict=True)), i) for i, v in enumerate(vectors) if i != q)[:3]
+        expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(ranked)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_distant_cells_are_not_searched():
+    centres = np.array([[100.0, 0], [0, 100], [-100, 0]])
+    query, cell = cells_to_search(np.array([[10.0, 1], [-1, 30]]), np.array([11, 11]), centres, np.array([50, 50, 50]), np.array([5.0, 5, 5]))
+    assert list(zip(query.tolist(), cell.tolist(), strict=True)) == [(0, 0), (1, 1)]
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(97))
     texts = [f"{filler} Released under the MIT License. {filler}", filler, None, "", "LICENSED under the Apache license version 2.0"]
