@@ -30,9 +30,12 @@ def without_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written in some language that the table ``documents`` teaches."""
+    """Documents written in some language that the table ``documents`` teaches; all, if it teaches none."""
+    model = language_model(spark, tables_dir)
+    if not model.languages:
+        return docs
     plain, text = with_neutral_names(docs)
-    found = predict_languages(plain, language_model(spark, tables_dir), text)
+    found = predict_languages(plain, model, text)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).drop("lang_pred", "score").toDF(*docs.columns)
 
@@ -49,8 +52,11 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of near-duplicate documents, the one with the smallest ``doc_id``."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    plain, text = with_neutral_names(docs)
+    key = f"c{docs.columns.index('doc_id')}"
+    marked = plain.withColumn("digest", F.xxhash64(text))  # other texts may have the same doc_id
+    dropped = near_duplicates(marked, text, key, carry=("digest",)).where(~F.col("kept")).select(key, "digest")
+    return marked.join(dropped, [key, "digest"], "left_anti").select(*plain.columns).toDF(*docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
