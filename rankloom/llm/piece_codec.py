@@ -28,6 +28,12 @@ MARK = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PAIR_SHIFT = 32
 BATCH_WORDS = 4096
+# Long words of which fewer than this many have the same length are searched one by one.
+LONG_WORD, FEW_WORDS = 64, 16
+# What a worker process remembers: encoded words, and pairs of pieces.  Both take about 200
+# bytes each, so texts with ever new words don't fill its memory.
+KNOWN_WORDS, KNOWN_PAIRS = 200_000, 300_000
+SLICE_BYTES = 2 << 20
 
 
 def substring_hash(codes: np.ndarray) -> np.ndarray:
@@ -62,7 +68,7 @@ class PieceCodec:
             order = np.argsort(keys)
             self.tables[length] = keys[order], np.array(ids, np.int64)[order]
         self.fits: dict[int, bool] = {}  # whether the second piece of a pair can follow the first
-        self.known = WordCache()
+        self.known = WordCache(KNOWN_WORDS)
         written = [b"" if model.is_control(i) else s.replace(MARK, " ").encode() for i, s in enumerate(self.strings)]
         for byte, i in enumerate(self.byte_ids.tolist()):
             written[i] = bytes([byte])
@@ -88,11 +94,16 @@ class PieceCodec:
 
     def _can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs, which = np.unique(left << PAIR_SHIFT | right, return_inverse=True)
-        fits, low = self.fits, (1 << PAIR_SHIFT) - 1
-        for p in pairs.tolist():
-            if p not in fits:
-                fits[p] = self._stay_apart(self._string(p >> PAIR_SHIFT), self._string(p & low))
-        return np.fromiter(map(fits.__getitem__, pairs.tolist()), bool, len(pairs))[which]
+        return np.fromiter(map(self._pair_fits, pairs.tolist()), bool, len(pairs))[which]
+
+    def _pair_fits(self, pair: int) -> bool:
+        known = self.fits.get(pair)
+        if known is None:
+            if len(self.fits) >= KNOWN_PAIRS:
+                self.fits.clear()
+            known = self._stay_apart(self._string(pair >> PAIR_SHIFT), self._string(pair & ((1 << PAIR_SHIFT) - 1)))
+            self.fits[pair] = known
+        return known
 
     def _segment(self, codes: np.ndarray) -> list[list[int]]:
         """The pieces of words of equal length, given as rows of characters."""
@@ -134,6 +145,25 @@ class PieceCodec:
             found.append(word[::-1])
         return found
 
+    def _segment_alone(self, word: str) -> list[int]:
+        """The pieces of one long word: the same search without a batch to share it."""
+        last, back = [0] * (len(word) + 1), [0] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = self.id_of.get(word[start:end])
+                if piece is None and start < end - 1:
+                    continue
+                if piece is None:  # a character that is no piece stands for itself
+                    piece = len(self.strings) + ord(word[start])
+                if not start or start == end - 1 or self._pair_fits(last[start] << PAIR_SHIFT | piece):
+                    last[end], back[end] = piece, start
+                    break
+        found, end = [], len(word)
+        while end:
+            found.append(last[end])
+            end = back[end]
+        return found[::-1]
+
     def _words(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode("utf-8").replace(" ", MARK) for w in words]
         encoded: list[bytes] = [b""] * len(words)
@@ -141,6 +171,10 @@ class PieceCodec:
         for i, t in enumerate(texts):
             by_length.setdefault(len(t), []).append(i)
         for length, members in by_length.items():
+            if length >= LONG_WORD and len(members) < FEW_WORDS:
+                for i in members:
+                    encoded[i] = self._ids(self._segment_alone(texts[i]))
+                continue
             for i in range(0, len(members), BATCH_WORDS):
                 part = members[i : i + BATCH_WORDS]
                 codes = np.frombuffer("".join(texts[j] for j in part).encode("utf-32-le"), "<u4").reshape(-1, length)
@@ -181,6 +215,12 @@ def piece_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
+def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One row of little-endian 32-bit ids for each text."""
+    data = ids.astype("<u4").tobytes()
+    return pa.array([data[4 * a : 4 * b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
+
+
 def encode_pieces(documents: DataFrame, model: str, text: str = "text", to: str = "ids") -> DataFrame:
     """``documents`` with the ids of every whole text in ``to``: binary, four little-endian bytes an id.
 
@@ -190,11 +230,9 @@ def encode_pieces(documents: DataFrame, model: str, text: str = "text", to: str
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, offsets = piece_codec(model).encode(texts)
-        data = ids.astype("<u4").tobytes()
-        return [pa.array([data[4 * a : 4 * b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())]
+        return [as_binary(*piece_codec(model).encode(texts))]
 
-    return with_text_columns(documents, text, encode, StructType().add(to, "binary"))
+    return with_text_columns(documents, text, encode, StructType().add(to, "binary"), slice_bytes=SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
@@ -204,4 +242,16 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", to: str = "d
         codec = piece_codec(model)
         return [pa.array([codec.decode(np.frombuffer(b or b"", "<u4")) for b in column.to_pylist()], pa.string())]
 
-    return with_text_columns(encoded, ids, decode, StructType().add(to, "string"))
+    return with_text_columns(encoded, ids, decode, StructType().add(to, "string"), slice_bytes=SLICE_BYTES)
+
+
+def with_round_trip(documents: DataFrame, model: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``documents`` with the results of both :func:`encode_pieces` and :func:`decode_pieces`, in one map task."""
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        codec = piece_codec(model)
+        found, offsets = codec.encode(texts)
+        back = [codec.decode(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        return [as_binary(found, offsets), pa.array(back, pa.string())]
+
+    return with_text_columns(documents, text, both, StructType().add(ids, "binary").add(decoded, "string"), slice_bytes=SLICE_BYTES)

@@ -20,7 +20,7 @@ from rankloom.llm.language import LanguageModel, predict_languages, train_langua
 from rankloom.llm.licenses import license_notices
 from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, token_pieces
-from rankloom.llm.piece_codec import decode_pieces, encode_pieces
+from rankloom.llm.piece_codec import with_round_trip
 from rankloom.llm.source_terms import source_divergence
 from rankloom.llm.token_counts import token_counts
 from rankloom.llm.top_products import scaled, top_products, usable
@@ -128,8 +128,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``restored`` says whether the decoded text is the original one.
     """
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
+    return with_round_trip(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),

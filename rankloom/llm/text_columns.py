@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from rankloom.llm.text_units import sliced
+from rankloom.llm.text_units import SLICE_BYTES, sliced
 
 
 def with_text_columns(
@@ -18,10 +18,11 @@ def with_text_columns(
     fields: StructType,
     keep_text: bool = True,
     others: tuple[str, ...] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``documents`` with ``fields``, which ``compute`` makes from Arrow arrays of texts.
 
-    Texts are handed over in slices of bounded size, together with the columns ``others``
+    Texts are handed over in slices of about ``slice_bytes``, together with the columns ``others``
     if ``compute`` needs them.  The columns pass through a map task
     under neutral names, so they may be called anything but what ``fields`` are called.
     """
@@ -36,7 +37,7 @@ def with_text_columns(
     schema = StructType([*[plain.schema.fields[i] for i in kept], *found])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, f"c{at}"):
+        for batch in sliced(batches, f"c{at}", slice_bytes):
             columns = [*[batch.column(i) for i in kept], *compute(*[batch.column(i) for i in read])]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

@@ -19,7 +19,7 @@ from rankloom.llm.language import predict_languages, train_language_model
 from rankloom.llm.licenses import full_texts, license_notices, names_in, without_overlaps
 from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, packing_plan, token_pieces
-from rankloom.llm.piece_codec import decode_pieces, encode_pieces
+from rankloom.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from rankloom.llm.token_counts import token_counts
 from rankloom.llm.top_products import cells_to_search, top_products
 from rankloom.llm.toxicity import score_toxicity, train_toxicity_model
@@ -52,6 +52,19 @@ def test_token_counts_and_pieces_match_the_library(spark):
     assert token_counts(documents.limit(0), path).count() == 0
 
 
+def test_long_words_are_encoded_like_others():
+    import sentencepiece
+
+    path = f"{FOLDER}/piece_bpe_32k.model"
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    random = np.random.default_rng(11)
+    texts = ["a" * 5000, "the" * 9000, "ñß" * 300]
+    texts += ["".join(random.choice(list("etaoinshrdlu.-,0ü漢"), n)) for n in (63, 64, 65, 200, 60_000)]
+    ids, offsets = PieceCodec(path).encode(pa.array(texts))
+    for text, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text)
+
+
 @pytest.mark.parametrize("count", [0, 1, 127, 129, 40_000])
 @pytest.mark.parametrize("alphabet", [1, 50, 50_000])
 def test_id_blocks_round_trip(count, alphabet):
