@@ -21,6 +21,7 @@ from rankloom.llm.near_dedup import near_duplicates
 from rankloom.llm.packing import pack, packing_plan, token_pieces
 from rankloom.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from rankloom.llm.token_counts import token_counts
+from rankloom.llm.token_ids import TextEncoder
 from rankloom.llm.top_products import cells_to_search, top_products
 from rankloom.llm.toxicity import score_toxicity, train_toxicity_model
 from rankloom.sources.text import read_table
@@ -100,6 +101,22 @@ def test_token_files_and_packing(spark, tmp_path):
     assert max(sequences.values()) <= 64
 
 
+def test_quick_word_merges_match_the_library():
+    from tokenizers import Tokenizer
+
+    path = f"{FOLDER}/word_bpe_49k.json"
+    library, encoder = Tokenizer.from_file(path), TextEncoder(path)
+    assert encoder.quick is not None
+    random = np.random.default_rng(12)
+    vocabulary = np.array([t.removesuffix("</w>") for t in library.get_vocab()])
+    letters = np.array(list("aaeinorst'sdlmv.,-!0123ÉéßİŁΣ漢\x01e\u0301\u0338<"))
+    texts = [" ".join("".join(random.choice(letters, random.integers(1, 12))) for _ in range(400)) for _ in range(60)]
+    texts += ["".join(random.choice(vocabulary, 3)) + " " + "".join(random.choice(vocabulary, 2)) for _ in range(30_000)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    for text, expected, a, b in zip(texts, library.encode_batch(texts, add_special_tokens=False), offsets[:-1], offsets[1:], strict=True):
+        assert ids[a:b].tolist() == expected.ids, text
+
+
 def test_packing_finds_full_combinations():
     plan = packing_plan({6: 2, 5: 2, 4: 2, 3: 2, 2: 1}, 10)
     assert sum(times for times, _ in plan) == 4
