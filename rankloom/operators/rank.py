@@ -36,7 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rankloom.session import bucketed_table, cut_lineage
+from rankloom.session import bucketed_table, cut_lineage, discard
 
 DAMPING = 0.85  # probability of following a link; 0.15 is the jump probability
 SAME_AMOUNT = 1e-9  # relative difference up to which two amounts of rank count as equal
@@ -68,18 +68,39 @@ def rank_contributions(ranked: DataFrame) -> DataFrame:
     A name listed ``c`` times in a list of length ``L`` receives ``rank * c / L``.
     Dangling pages give no rows; names that are not pages (and the page itself) do.
     """
-    sending = ranked.where(F.size("links") > 0).select(
-        F.col("page").alias("src"), "rank", F.size("links").alias("_len"), F.explode("links").alias("dst")
-    )
-    counted = sending.groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("_c"), F.first("rank").alias("rank"), F.first("_len").alias("_len")
+    # Repeats are counted inside each list, so nothing is shuffled: in a sorted list, a repeat
+    # follows its equal.  There are few, so each name is looked up among them quickly.
+    ordered = ranked.where(F.size("links") > 0).withColumn("_sorted", F.sort_array("links"))
+    repeats = F.filter("_sorted", lambda name, i: name == F.get("_sorted", i - 1))
+    sending = ordered.select(
+        F.col("page").alias("src"),
+        "rank",
+        F.size("links").alias("_len"),
+        repeats.alias("_repeats"),
+        F.explode(F.array_distinct("_sorted")).alias("dst"),
     )
-    return counted.select("src", "dst", (F.col("rank") * F.col("_c") / F.col("_len")).alias("contrib"))
+    times = 1 + F.size(F.filter("_repeats", lambda name: name == F.col("dst")))
+    return sending.select("src", "dst", (F.col("rank") * times / F.col("_len")).alias("contrib"))
+
+
+# Parts of rank are added up as whole numbers of 2**-52, and of 2**-84 for what is left.
+COARSE, FINE = 2.0**52, 2.0**32
+
+
+def steady_sum(amount: F.Column) -> F.Column:
+    """The sum of parts of rank, the same to the last bit in whatever order they arrive.
+
+    Whole numbers are summed, so pages with the same in-links get exactly the same rank, however
+    the links are spread over partitions.
+    """
+    coarse = F.floor(amount * COARSE)
+    fine = F.floor((amount * COARSE - coarse) * FINE)
+    return (F.sum(coarse) + F.sum(fine) / FINE) / COARSE
 
 
 def sum_inbound(contribs: DataFrame) -> DataFrame:
     """``(page, in_sum)``: total share received by every name that receives any."""
-    return contribs.groupBy(F.col("dst").alias("page")).agg(F.sum("contrib").alias("in_sum"))
+    return contribs.groupBy(F.col("dst").alias("page")).agg(steady_sum(F.col("contrib")).alias("in_sum"))
 
 
 def attach_inbound(ranked: DataFrame, inbound: DataFrame) -> DataFrame:
@@ -122,7 +143,7 @@ def pagerank_step(ranked: DataFrame, damping: float = DAMPING) -> DataFrame:
     shares = ranked.where(F.size("links") > 0).select(
         F.explode("links").alias("page"), (F.col("rank") / F.size("links")).alias("share")
     )
-    attached = attach_inbound(ranked, shares.groupBy("page").agg(F.sum("share").alias("in_sum")))
+    attached = attach_inbound(ranked, shares.groupBy("page").agg(steady_sum(F.col("share")).alias("in_sum")))
     new_rank = updated_rank(F.col("in_sum"), num_pages, float(totals["dangling_mass"]), damping)
     return attached.select("page", "links", new_rank.alias("rank"))
 
@@ -134,7 +155,8 @@ def _advance(graph: DataFrame, ranks: DataFrame, num_pages: int, dangling_mass:
     # Both sides are bucketed by page: a hash join per bucket, with no exchange, no
     # sort and no broadcast of a table that grows with the page count.
     sending = graph.where(F.col("out_degree") > 0).select("page", "links").join(shares.hint("shuffle_hash"), "page")
-    inbound = sending.select(F.explode("links").alias("dst"), "share").groupBy("dst").agg(F.sum("share").alias("in_sum"))
+    inbound = sending.select(F.explode("links").alias("dst"), "share").groupBy("dst")
+    inbound = inbound.agg(steady_sum(F.col("share")).alias("in_sum"))
     joined = ranks.join(inbound.hint("shuffle_hash"), F.col("page") == F.col("dst"), "left")
     return joined.select(
         "page",
@@ -237,6 +259,7 @@ def pagerank(
     damping: float = DAMPING,
     on_step: StepHook | None = None,
     prepared: tuple[DataFrame, int] | None = None,
+    keep_steps: bool = False,
 ) -> DataFrame:
     """Run ``iterations`` synchronous steps over ``(page, links[, rank])``.
 
@@ -247,7 +270,8 @@ def pagerank(
     step, for snapshots or diagnostics.  Returns ``(page, out_degree, rank)``.
 
     Each step is one Spark job: the write of the new ranks, during which the dangling
-    mass for the next step and the step's change totals are observed.
+    mass for the next step and the step's change totals are observed.  The ranks of a step are
+    deleted after the next one, unless ``keep_steps`` says that they are still read later.
     """
     table, num_pages = prepared if prepared is not None else prepare_graph(graph)
     if num_pages == 0:
@@ -259,9 +283,14 @@ def pagerank(
     if on_step is not None:
         on_step(0, ranks, stats)
     for step in range(1, iterations + 1):
-        ranks, stats = _write_ranks(_advance(table, ranks, num_pages, stats.dangling_mass, damping), step)
+        before = ranks
+        ranks, stats = _write_ranks(_advance(table, before, num_pages, stats.dangling_mass, damping), step)
         if on_step is not None:
             on_step(step, ranks, stats)
+        if not keep_steps:
+            discard(before)
+    if prepared is None:
+        discard(table)
     return ranks
 
 

@@ -42,7 +42,7 @@ def href_log_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     anchors = anchor_links(read_table(spark, tables_dir, ANCHOR_TABLE)).dropDuplicates(["anchor_id"])
     nodes = distinct_pages(split_page_records(read_table(spark, tables_dir, "page_dump")))
-    counts = supported_counts(anchors, nodes)
+    counts = supported_counts(anchors, cut_lineage(nodes, "nodes"))
     return counts.select("src", "dst", F.col("n").cast("bigint").alias("n_anchors"))
 
 

@@ -17,7 +17,7 @@ from rankloom.operators import graph as G
 from rankloom.operators import rank as R
 from rankloom.operators.extract import extract_body_links, link_occurrences
 from rankloom.operators.records import split_page_records
-from rankloom.session import cut_lineage
+from rankloom.session import cut_lineage, discard
 from rankloom.sources.sinks import write_adjacency, write_ranked, write_top_report
 
 TOP_K = 101  # rows in the "top 100" report: the count runs one past 100 before stopping
@@ -118,6 +118,7 @@ def rank_graph(
     ``state_dir`` also gets the ranked graph of every step as Parquet, in ``step<s>``:
     unlike the text snapshots it keeps any page name exactly, so a run can restart from it.
     """
+    is_own = prepared is None
     prepared = prepared if prepared is not None else R.prepare_graph(adjacency, partitioned)
     table, num_pages = prepared
     names = None
@@ -151,9 +152,13 @@ def rank_graph(
                 sampled.append(deltas.select(F.lit(start_step + step).alias("step"), "page", "rank", "delta"))
         previous[:] = [ranks]
 
-    ranks = R.pagerank(adjacency, iterations, damping, on_step=on_step, prepared=prepared)
+    keep_steps = sample_rate is not None  # samples are read from them later
+    ranks = R.pagerank(adjacency, iterations, damping, on_step=on_step, prepared=prepared, keep_steps=keep_steps)
     if names is not None:
+        discard(prepared[0])
         ranks = named(ranks).select("page", "out_degree", "rank")
+    elif is_own and num_pages > 0:
+        discard(table)
     changes = None
     if track_changes:
         rows = [(start_step + h.step, h.l1_change, h.max_change, h.rank_sum) for h in history]

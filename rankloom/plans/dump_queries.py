@@ -124,7 +124,7 @@ def explain_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page, rank, n_inlinks, link_rank, top_source, top_amount)``: which links made each final rank."""
     adjacency = cut_lineage(D.link_graph(D.parse_dump(_lines(spark, tables_dir))), "adjacency")
     steps: list[DataFrame] = []
-    ranks = R.pagerank(adjacency, on_step=lambda step, ranks, stats: steps.append(ranks))
+    ranks = R.pagerank(adjacency, on_step=lambda step, ranks, stats: steps.append(ranks), keep_steps=True)
     before = steps[-2] if len(steps) > 1 else ranks  # an empty graph takes no steps
     return R.explained_ranks(ranks, R.inbound_amounts(adjacency, before))
 

@@ -57,3 +57,33 @@ def test_step_plans_do_not_grow(spark):
 
     R.pagerank(adjacency, iterations=4, on_step=hook)
     assert len(set(sizes)) == 1
+
+
+def test_shares_are_split_without_a_shuffle(spark):
+    rows = [("a", ["b", "c", "b", "b"], 0.5), ("b", [], 0.25), ("c", ["a", "nowhere"], 0.25)]
+    ranked = spark.createDataFrame(rows, "page string, links array<string>, rank double")
+    shares = R.rank_contributions(ranked)
+    assert "Exchange" not in _plan(shares)
+    found = {(r.src, r.dst): r.contrib for r in shares.collect()}
+    assert found == {("a", "b"): 0.375, ("a", "c"): 0.125, ("c", "a"): 0.125, ("c", "nowhere"): 0.125}
+    assert _plan(R.sum_inbound(shares)).count("Exchange") == 1
+
+
+def test_equal_in_links_give_equal_ranks_and_no_step_is_left(spark):
+    # Made-up pages: x0 to x3 are linked from the same 60 sources, whose ranks all differ.
+    sources = [f"s{i}" for i in range(60)]
+    rows = [(s, [f"x{j}" for j in range(4)] + sources[: i // 2]) for i, s in enumerate(sources)]
+    rows += [(f"x{j}", []) for j in range(4)]
+    graph = spark.createDataFrame(rows, "page string, links array<string>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    tables = {t.name for t in spark.catalog.listTables()}
+    found = set()
+    try:
+        for partitions in (1, 3, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            ranks = R.pagerank(graph.repartition(partitions + 1), iterations=5).collect()
+            found.add(len({r.rank for r in ranks if r.page.startswith("x")}))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {1}
+    assert len({t.name for t in spark.catalog.listTables()} - tables) == 3  # one result per run
