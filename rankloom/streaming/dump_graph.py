@@ -1,27 +1,21 @@
-"""Building the link graph incrementally while dump files land.
+"""Building the link graph while dump files land.
 
 Every dump line is turned into graph events in one pass: one ``node`` event for the
 record's name and one ``link`` event per body href whose target is another page.
 Structured Streaming's ``dropDuplicates`` keeps every distinct event exactly once
 across all batches (its state is keyed by the event, so a heavily linked page is
-spread over as many keys as it has sources).
+spread over as many keys as it has sources), and Spark's own file sink appends them to
+a Parquet table.  The sink records which files belong to finished batches, so a restart
+neither loses nor repeats an event, and readers never see half a batch.
 
-Each micro-batch then keeps three tables current, each in a ``batch=<id>`` folder
-that is overwritten if the batch is replayed (so a restart neither loses nor
-double-counts lines):
-
-* ``nodes``: names seen for the first time;
-* ``edges``: links that became edges in this batch, either new links whose target is
-  already a node, or earlier links whose target appeared now;
-* ``pending``: new links whose target is not (yet) a node.
-
-A distinct node appears once and a distinct link becomes an edge once, so the
-tables never hold repeats, and reading the graph is one grouping of the edge table.
-After the last batch it is exactly the batch graph of the whole dump.
+The graph follows from that table at any time: a link is an edge once its target is a
+node, whichever came first.  After the last batch it is exactly the batch graph of the
+whole dump.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +26,6 @@ from rankloom.operators import graph as G
 from rankloom.operators.records import split_page_records
 
 EVENT_SCHEMA = "kind STRING, src STRING, dst STRING"
-NODE_SCHEMA = "page STRING"
-LINK_SCHEMA = "src STRING, dst STRING"
 
 
 def graph_events(lines: DataFrame) -> DataFrame:
@@ -56,124 +48,26 @@ def dump_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing_dir)
 
 
-def last_committed_batch(spark: SparkSession, checkpoint_dir: str) -> int:
-    """Id of the newest micro-batch a stream has committed, -1 before the first."""
-    try:
-        commits = spark.read.text(f"{checkpoint_dir.rstrip('/')}/commits")
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return -1
-        raise
-    names = commits.select(F.col("_metadata.file_name").alias("name")).where(F.col("name").rlike(r"^[0-9]+$"))
-    row = names.agg(F.max(F.col("name").cast("bigint")).alias("last")).first()
-    return -1 if row is None or row["last"] is None else int(row["last"])
-
-
-def _read_batches(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    before: int | None = None,
-    upto: int | None = None,
-    after: int | None = None,
-) -> DataFrame:
-    """Rows of the ``batch=<id>`` folders under ``path`` with ``after < id < before``, ``id <= upto``."""
-    try:
-        rows = spark.read.schema(schema + ", batch BIGINT").parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    if upto is not None:
-        rows = rows.where(F.col("batch") <= upto)
-    if after is not None:
-        rows = rows.where(F.col("batch") > after)
-    return rows.drop("batch")
-
-
-GRAPH_TABLES = {"nodes": NODE_SCHEMA, "edges": LINK_SCHEMA, "pending": LINK_SCHEMA}
-
-
-def latest_base(spark: SparkSession, table_dir: str) -> int | None:
-    """Newest batch id folded into a complete ``base-<id>`` folder, or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir.rstrip("/"))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (name.startswith("base-") and name[5:].isdigit()):
-            continue
-        done = all(
-            fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}/{table}/_SUCCESS"))
-            for table in GRAPH_TABLES
-        )
-        if done and (best is None or int(name[5:]) > best):
-            best = int(name[5:])
-    return best
-
-
-def _read_graph_table(
-    spark: SparkSession, table_dir: str, table: str, before: int | None = None, upto: int | None = None
-) -> DataFrame:
-    """A graph table: the newest compacted base plus the batch folders written after it."""
-    root = table_dir.rstrip("/")
-    schema = GRAPH_TABLES[table]
-    base = latest_base(spark, root)
-    if upto is not None and base is not None and base > upto:
-        base = None
-    rows = _read_batches(spark, f"{root}/{table}", schema, before=before, upto=upto, after=base)
-    if base is None:
-        return rows
-    return spark.read.schema(schema).parquet(f"{root}/base-{base}/{table}").unionByName(rows)
-
-
-def compact_graph_tables(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> int:
-    """Fold every committed batch into a ``base-<id>`` folder; returns that id (-1: nothing).
-
-    Nodes and edges are copied as they are; pending links whose target has become a
-    node are left out, so later batches scan only links still waiting.  Readers and
-    the running stream switch to the newest complete base and skip the batch folders
-    it covers; those folders are left in place.  Safe to run while the stream runs.
-    """
-    root = table_dir.rstrip("/")
-    upto = last_committed_batch(spark, checkpoint_dir)
-    if upto < 0:
-        return -1
-    nodes = _read_graph_table(spark, root, "nodes", upto=upto)
-    edges = _read_graph_table(spark, root, "edges", upto=upto)
-    pending = _read_graph_table(spark, root, "pending", upto=upto)
-    waiting = pending.join(nodes.select(F.col("page").alias("dst")), "dst", "left_anti").select("src", "dst")
-    for table, rows in (("nodes", nodes), ("edges", edges), ("pending", waiting)):
-        rows.write.mode("overwrite").parquet(f"{root}/base-{upto}/{table}")
-    return upto
-
-
-def apply_graph_events(events: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Fold one batch of first-seen events into the ``nodes``, ``edges`` and ``pending`` tables."""
-    spark = events.sparkSession
-    root = table_dir.rstrip("/")
-    events = events.persist()
+def append_to_table(
+    rows: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None, query_name: str | None
+) -> StreamingQuery:
+    """Start appending a stream's rows to the Parquet table in ``table_dir``, each exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def finished_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The rows of all finished batches that a stream appended; none before the first."""
     try:
-        new_nodes = events.where(F.col("kind") == "node").select(F.col("src").alias("page"))
-        new_nodes.write.mode("overwrite").parquet(f"{root}/nodes/batch={batch_id}")
-        nodes = _read_graph_table(spark, root, "nodes")
-        links = events.where(F.col("kind") == "link").select("src", "dst")
-        names = nodes.select(F.col("page").alias("dst"))
-        links.join(names, "dst", "left_anti").select("src", "dst").write.mode("overwrite").parquet(
-            f"{root}/pending/batch={batch_id}"
-        )
-        arrived = links.join(names, "dst", "left_semi")
-        earlier = _read_graph_table(spark, root, "pending", before=batch_id)
-        resolved = earlier.join(new_nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
-        edges = arrived.select("src", "dst").unionByName(resolved.select("src", "dst"))
-        edges.write.mode("overwrite").parquet(f"{root}/edges/batch={batch_id}")
-    finally:
-        events.unpersist()
+        return spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def start_dump_graph_stream(
@@ -183,34 +77,19 @@ def start_dump_graph_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the graph tables of a streaming DataFrame of dump lines.
+    """Start collecting the graph events of a streaming DataFrame of dump lines in ``table_dir``.
 
-    ``table_dir`` receives the ``nodes``, ``edges`` and ``pending`` tables;
     ``checkpoint_dir`` keeps the source offsets and the de-duplication state, and
     must stay the same across restarts.  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``).
     """
     events = graph_events(lines).dropDuplicates(["kind", "src", "dst"])
+    return append_to_table(events, table_dir, checkpoint_dir, trigger, query_name)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_graph_events(batch, table_dir, batch_id)
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def current_adjacency(spark: SparkSession, table_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
-    """``(page, links)`` of the graph as of the last completed batch.
-
-    While the stream runs, pass its ``checkpoint_dir``: only committed batches are
-    read then, so a batch being written is never seen half done.
-    """
-    root = table_dir.rstrip("/")
-    upto = last_committed_batch(spark, checkpoint_dir) if checkpoint_dir else None
-    nodes = _read_graph_table(spark, root, "nodes", upto=upto)
-    edges = _read_graph_table(spark, root, "edges", upto=upto)
-    return G.build_adjacency(nodes, edges)
+def current_adjacency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(page, links)`` of the graph as of the last finished batch."""
+    events = finished_rows(spark, table_dir, EVENT_SCHEMA)
+    nodes = events.where("kind = 'node'").select(F.col("src").alias("page"))
+    links = events.where("kind = 'link'").select("src", "dst")
+    return G.build_adjacency(nodes, G.drop_missing_targets(links, nodes))

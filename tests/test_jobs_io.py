@@ -122,12 +122,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     land(2, lines[:1])
     run()
     final = {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/events").collect()}
-    from rankloom.streaming.dump_graph import last_committed_batch
-
-    assert last_committed_batch(spark, f"{scratch}/state") == 2
-    committed = current_adjacency(spark, f"{scratch}/events", f"{scratch}/state").collect()
-    assert {r.page: list(r.links) for r in committed} == final
-    assert last_committed_batch(spark, f"{scratch}/no-such-stream") == -1
+    assert current_adjacency(spark, f"{scratch}/no-such-stream").collect() == []
     batch = {r.page: list(r.links) for r in D.link_graph(D.parse_dump(spark.createDataFrame([(v,) for v in DUMP], schema))).collect()}
     assert final == batch
 
@@ -158,32 +153,20 @@ def test_stream_from_landing_text_files(spark, scratch):
     assert got == {"A": ["B", "C"], "B": ["C"], "C": ["A"], "D": [], "E": ["A"]}
 
 
-def test_compacted_stream_tables_give_the_same_graph(spark, scratch):
-    from rankloom.streaming.dump_graph import compact_graph_tables, latest_base
-
+def test_links_wait_for_their_targets(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     lines = [line for line in DUMP if line]
     schema = "value STRING"
 
-    def land(index, part):
+    def land_and_run(index, part):
         spark.createDataFrame([(v,) for v in part], schema).coalesce(1).write.parquet(f"{landing}/part{index}")
-
-    def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
         start_dump_graph_stream(stream, f"{scratch}/graph", f"{scratch}/state", trigger={"availableNow": True}).awaitTermination()
+        return {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/graph").collect()}
 
-    # A links to B and C; C arrives only in the second wave, after compaction.
-    land(0, lines[:1])
-    land(1, lines[1:2])
-    run()
-    assert compact_graph_tables(spark, f"{scratch}/graph", f"{scratch}/state") == 1
-    assert latest_base(spark, f"{scratch}/graph") == 1
-    land(2, lines[2:])
-    run()
+    # A links to B and C, which arrive later.
+    assert land_and_run(0, lines[:1]) == {"A": []}
+    assert land_and_run(1, lines[1:2])["A"] == ["B"]
     batch = {r.page: list(r.links) for r in D.link_graph(D.parse_dump(spark.createDataFrame([(v,) for v in DUMP], schema))).collect()}
-    got = {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/graph", f"{scratch}/state").collect()}
-    assert got == batch
-    assert compact_graph_tables(spark, f"{scratch}/graph", f"{scratch}/state") == 2
-    again = {r.page: list(r.links) for r in current_adjacency(spark, f"{scratch}/graph").collect()}
-    assert again == batch
+    assert land_and_run(2, lines[2:]) == batch
