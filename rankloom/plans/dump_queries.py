@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import graph as G
 from rankloom.operators import rank as R
+from rankloom.operators import structure
 from rankloom.operators.extract import extract_body_links as parse_records
 from rankloom.operators.extract import link_occurrences
 from rankloom.operators.records import rejected_lines, split_page_records
@@ -129,6 +130,11 @@ def explain_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.explained_ranks(ranks, R.inbound_amounts(adjacency, before))
 
 
+def link_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(page, component, component_size, region)``: which pages reach each other, and how the rest hangs on to the core."""
+    return structure.link_structure(D.link_graph(D.parse_dump(_lines(spark, tables_dir))))
+
+
 __all__ = [
     "build_link_graph",
     "count_pages",
@@ -140,6 +146,7 @@ __all__ = [
     "explain_ranks",
     "extract_body_links",
     "graph_cleaning_report",
+    "link_structure",
     "missing_link_targets",
     "pagerank_keep_missing",
     "rank_deltas_by_step",
