@@ -58,7 +58,7 @@ class WordMerges:
 
 
 def word_merges(library) -> WordMerges | None:
-    """The quicker encoder for ``library``, if it is of that kind and both agree on all words of its vocabulary."""
+    """The quicker encoder for ``library``, if it is of that kind and both agree on all ASCII words of its vocabulary."""
     made = json.loads(library.to_str())
     model, suffix = made["model"], made["model"].get("end_of_word_suffix")
     steps = [n["type"] for n in (made["normalizer"] or {}).get("normalizers", [])]
