@@ -220,3 +220,12 @@ def recovered_links(counts: DataFrame, meant: DataFrame, edges: DataFrame) -> Da
         F.sort_array(F.collect_set("target")).alias("targets"), F.sum("n").cast("bigint").alias("n_links")
     )
     return found.join(edges.select("src", "dst"), ["src", "dst"], "left_anti")
+
+
+def salvaged_links(counts: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(src, dst, n_links)``: edges that links ``(src, dst, n)`` read from malformed pages would add.
+
+    Links of a page to itself, to no node, or along one of the ``edges`` are left out.
+    """
+    links = drop_missing_targets(drop_self_links(counts), nodes)
+    return links.join(edges.select("src", "dst"), ["src", "dst"], "left_anti").select("src", "dst", F.col("n").alias("n_links"))

@@ -9,13 +9,17 @@ the final, lazily evaluated result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankloom.functions.body_text import body_text, distinct_words
+from rankloom.functions.tag_soup import soup_links
 from rankloom.operators import graph as G
 from rankloom.operators import rank as R
 from rankloom.operators import structure
 from rankloom.operators.extract import extract_body_links as parse_records
 from rankloom.operators.extract import link_occurrences
 from rankloom.operators.records import rejected_lines, split_page_records
+from rankloom.operators.search import top_pages_by_word
 from rankloom.plans import dump as D
 from rankloom.session import cut_lineage
 from rankloom.sources.text import read_table
@@ -121,6 +125,28 @@ def recover_lost_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.recovered_links(counts, meant, G.clean_edges(counts, nodes))
 
 
+def salvage_malformed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(src, dst, n_links)``: edges to regain by reading malformed pages as HTML instead of XML."""
+    records = parse_records(split_page_records(_lines(spark, tables_dir)), keep=("html",))
+    salvaged = soup_links(F.when(~F.col("well_formed"), F.col("html")))
+    parsed = cut_lineage(records.select("page", "hrefs", salvaged.alias("salvaged")), "parsed")
+    nodes = cut_lineage(G.distinct_pages(parsed), "nodes")
+    counts = G.occurrence_counts(link_occurrences(parsed.select("page", F.col("salvaged").alias("hrefs"))))
+    return G.salvaged_links(counts, G.clean_edges(link_occurrences(parsed), nodes), nodes)
+
+
+def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, position, page, rank, n_pages)``: for every word, the ten highest-ranked pages that use it.
+
+    A page uses the words of its name and of the body text of its well-formed records.
+    """
+    records = parse_records(split_page_records(_lines(spark, tables_dir)), keep=("html",))
+    words = distinct_words(F.concat_ws(" ", "page", body_text(F.col("html"))))
+    parsed = cut_lineage(records.select("page", "hrefs", words.alias("words")), "parsed")
+    ranks = D.rank_graph(D.link_graph(parsed), partitioned=True).ranks
+    return top_pages_by_word(parsed, ranks)
+
+
 def explain_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page, rank, n_inlinks, link_rank, top_source, top_amount)``: which links made each final rank."""
     adjacency = cut_lineage(D.link_graph(D.parse_dump(_lines(spark, tables_dir))), "adjacency")
@@ -153,5 +179,7 @@ __all__ = [
     "rank_pages",
     "recover_lost_links",
     "rejected_dump_lines",
+    "salvage_malformed_pages",
+    "search_pages",
     "unlinked_pages",
 ]
