@@ -86,8 +86,8 @@ class _Model:
 
     def ids_at(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's ``value``: :meth:`interval` undone."""
-        past1, in1 = self._placed(value, self.first)
-        past2, in2 = self._placed(value, self.second)
+        past1, in1 = self._placed(value, self.first, self.m1, self.second, self.m2)
+        past2, in2 = self._placed(value, self.second, self.m2, self.first, self.m1)
         rest = value - self.m1 * past1 - self.m2 * past2
         # Largest id whose order-0 interval begins at or before what is left.  The
         # numbers are below 2**53, so dividing them as doubles is exact, and fast.
@@ -97,10 +97,13 @@ class _Model:
         ids += (self.second - ids) * in2
         return ids
 
-    def _placed(self, value: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether ``value`` lies behind the interval of ``ids``, and whether it lies in it."""
-        start, width = self.interval(ids)
-        past = value >= start + width
+    def _placed(
+        self, value: np.ndarray, guess: np.ndarray, mass: np.ndarray, other: np.ndarray, other_mass: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether ``value`` lies behind the interval of ``guess``, and whether it lies in it."""
+        start = (self.m0 * self.ends[guess] >> ORDER0_BITS) + other_mass * (other < guess)
+        end = (self.m0 * self.ends[guess + 1] >> ORDER0_BITS) + mass + other_mass * (other <= guess)
+        past = value >= end
         return past, (value >= start) & ~past
 
     def learn(self, ids: np.ndarray) -> None:

@@ -22,6 +22,8 @@ from rankloom.llm.token_ids import text_encoder, with_end_id
 
 # A block is closed once it holds this many ids; a document is never split.
 BLOCK_IDS = 1 << 20
+# Text encoded at a time.  The more, the fewer words are looked up again.
+TEXT_BYTES = 4 << 20
 
 BLOCKS = "part int, first long, n_ids long, keys array<long>, lengths array<long>, ids binary"
 
@@ -52,7 +54,7 @@ def write_token_ids(
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds, strict=True)], names=names)
 
-        for batch in sliced(batches, "text", BLOCK_IDS):
+        for batch in sliced(batches, "text", TEXT_BYTES):
             ids, offsets = with_end_id(*text_encoder(tokenizer).encode(batch.column(1)), end_id)
             keys.append(batch.column(0))
             parts.append(ids)

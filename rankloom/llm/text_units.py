@@ -75,6 +75,10 @@ class Units:
         self.codes = encoded.indices.to_numpy()
         self.bounds = np.searchsorted(starts, offsets)
 
+    def words(self) -> list[bytes]:
+        """The distinct units as Python objects (made by way of numpy, which is several times faster)."""
+        return self.distinct.to_numpy(zero_copy_only=False).tolist()
+
 
 class WordCache:
     """What a worker process already knows about words, up to a fixed number of them.
@@ -87,15 +91,18 @@ class WordCache:
         self.limit, self.young, self.old = limit // 2, {}, {}
 
     def values(self, words: list[bytes], compute: Callable[[list[bytes]], Iterable]) -> list:
-        """The value of each of the different ``words``; ``compute`` gives those not known yet."""
+        """The value, never None, of each of the different ``words``; ``compute`` gives those not known yet."""
         young, old = self.young, self.old
         if len(young) > self.limit:
             young, old = self.young, self.old = {}, young
-        unseen = [w for w in words if w not in young]
+        known = list(map(young.get, words))
+        unseen = [w for w, value in zip(words, known, strict=True) if value is None]
+        if not unseen:
+            return known
         missing = [w for w in unseen if w not in old]
         young.update((w, old[w]) for w in unseen if w in old)
         young.update(zip(missing, compute(missing), strict=True))
-        return [young[w] for w in words]
+        return list(map(young.__getitem__, words))
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

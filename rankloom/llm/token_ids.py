@@ -106,7 +106,8 @@ class TextEncoder:
     def _missing_ids(self, words: list[bytes]) -> list[bytes]:
         if self.quick is None or not words:
             return self._all_divided_ids(words)
-        other = pc.match_substring_regex(pa.array(words, pa.large_binary()).cast(pa.large_string()), OTHER_LETTERS).to_pylist()
+        other = pc.match_substring_regex(pa.array(words, pa.large_binary()).cast(pa.large_string()), OTHER_LETTERS)
+        other = other.to_numpy(zero_copy_only=False).tolist()
         ids = self.quick.encode([b"" if o else w for w, o in zip(words, other, strict=True)])
         slow = iter(self._all_divided_ids([w for w, o in zip(words, other, strict=True) if o]))
         return [next(slow) if o else i for i, o in zip(ids, other, strict=True)]
@@ -133,10 +134,10 @@ class TextEncoder:
             plain = texts
         data, offsets = utf8_parts(plain)
         units = Units(data, offsets, WHITE_SPACE)
-        of_word = self._word_ids(units.distinct.to_pylist())
+        of_word = self._word_ids(units.words())
         extra = self._library_ids([texts[int(i)].as_py() for i in whole])
         table = np.frombuffer(b"".join([*of_word, *extra]), dtype="<u4")
-        lengths = np.fromiter((len(b) // 4 for b in [*of_word, *extra]), np.int64, len(of_word) + len(extra))
+        lengths = np.fromiter(map(len, [*of_word, *extra]), np.int64, len(of_word) + len(extra)) // 4
         codes, bounds = units.codes.astype(np.int64), units.bounds
         if len(whole):  # a text given to the library whole is one unit
             codes = np.insert(codes, bounds[whole], len(of_word) + np.arange(len(whole)))
