@@ -27,7 +27,7 @@ from rankloom.plans.dump import TOP_K, link_graph, parse_dump, rank_dump, rank_g
 from rankloom.session import cut_lineage
 from rankloom.sources.sinks import write_adjacency, write_top_report
 from rankloom.sources.snapshots import invalid_lines, valid_pages
-from rankloom.sources.text import read_lines
+from rankloom.sources.text import files_version, read_lines
 
 REPORT_DIR = "top100_Pages"
 QUARANTINE_DIR = "invalid_lines"
@@ -108,11 +108,12 @@ def resume_from_snapshot(
 
     Snapshots of steps ``saved_step + 1`` … ``final_step`` go to ``output<step>`` in
     ``work_dir``.  Beside them, every step leaves its exact state in a folder named
-    after the input, the saved step and the damping.  An earlier attempt with the same
-    three is continued from its newest complete state; files of other runs in
-    ``work_dir`` are never read.
+    after the input's path and files, the saved step and the damping.  An earlier attempt
+    with the same ones is continued from its newest complete state, so an input whose files
+    were replaced starts anew; files of other runs in ``work_dir`` are never read.
     """
-    task = hashlib.sha256(repr((snapshot_path.rstrip("/"), saved_step, damping)).encode()).hexdigest()[:16]
+    version = files_version(spark, snapshot_path)
+    task = hashlib.sha256(repr((snapshot_path.rstrip("/"), version, saved_step, damping)).encode()).hexdigest()[:16]
     state_dir, start = _join(work_dir, f"resume_state/{task}"), saved_step
     for step in range(final_step, saved_step, -1):
         if _complete(spark, _join(state_dir, f"step{step}")):

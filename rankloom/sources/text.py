@@ -26,6 +26,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A mark of the files under ``path`` that changes when one is added, removed or replaced.
+
+    It covers their names, sizes and times; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    marks = F.xxhash64("path", "length", "modificationTime")
+    count, mixed = files.agg(F.count(F.lit(1)), F.bit_xor(marks)).first()
+    return f"{count}:{mixed}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a warehouse folder holding ``<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

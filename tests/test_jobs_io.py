@@ -100,6 +100,22 @@ def test_resume_restarts_from_newest_complete_snapshot(spark, scratch):
     assert again == resumed
 
 
+def test_resume_starts_anew_when_its_input_was_replaced(spark, scratch):
+    _write_dump(f"{scratch}/dump", DUMP, False)
+    rank_dump_files(spark, f"{scratch}/dump", f"{scratch}/first", iterations=2)
+    saved = f"{scratch}/saved"
+
+    def resumed(work):
+        return {r.page: r.rank for r in resume_from_snapshot(spark, saved, f"{scratch}/{work}", saved_step=7, final_step=8).collect()}
+
+    spark.read.text(f"{scratch}/first/output2").write.text(saved)
+    before = resumed("work")
+    spark.read.text(f"{scratch}/first/output0").write.mode("overwrite").text(saved)
+    after = resumed("work")
+    assert after != before
+    assert after == resumed("other")
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
