@@ -20,6 +20,7 @@ the JVM.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -32,9 +33,29 @@ from rankloom.schemas import BODY_LINKS
 # Value of the body division's id attribute, compared case-insensitively.
 BODY_DIV_ID = "bodycontent"
 
+# Pages whose results are held as Python objects at a time.
+PAGES_AT_ONCE = 256
 
-def parse_body_hrefs(html: str | None) -> tuple[bool, list[str]]:
-    """Return ``(well_formed, hrefs)`` for one page's HTML.
+
+def page_bytes(html: str | pa.Buffer | None) -> bytes | pa.Buffer:
+    """A page as UTF-8: text is encoded, a buffer is used in place, and null is empty."""
+    if html is None:
+        return b""
+    return html.encode("utf-8", "surrogatepass") if isinstance(html, str) else html
+
+
+def read_pages(html: pa.Array, read: Callable[[list[pa.Buffer | None]], pa.Array]) -> pa.Array:
+    """The results of ``read`` for all pages of a batch, a few pages at a time.
+
+    Pages are passed on as views of the batch, never as copies, so a worker needs little more
+    memory than the batch itself and the results in Arrow form.
+    """
+    starts = range(0, max(len(html), 1), PAGES_AT_ONCE)
+    return pa.concat_arrays([read([page.as_buffer() for page in html.slice(start, PAGES_AT_ONCE)]) for start in starts])
+
+
+def parse_body_hrefs(html: str | pa.Buffer | None) -> tuple[bool, list[str]]:
+    """Return ``(well_formed, hrefs)`` for one page's HTML, given as text or as UTF-8.
 
     ``hrefs`` lists the raw href values, entities resolved, in document order with
     repeats.  Empty or missing HTML is not a document, so it is malformed.
@@ -68,17 +89,17 @@ def parse_body_hrefs(html: str | None) -> tuple[bool, list[str]]:
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     try:
-        parser.Parse(html.encode("utf-8", "surrogatepass"), True)
+        parser.Parse(page_bytes(html), True)
     except (expat.ExpatError, ValueError):
         return False, []
     return True, hrefs
 
 
-def _parse_batch(html: pa.Array) -> pa.Array:
+def _parse_pages(pages: list[pa.Buffer | None]) -> pa.Array:
     flags: list[bool] = []
     lists: list[list[str]] = []
-    for value in html.to_pylist():
-        ok, hrefs = parse_body_hrefs(value)
+    for page in pages:
+        ok, hrefs = parse_body_hrefs(page)
         flags.append(ok)
         lists.append(hrefs)
     return pa.StructArray.from_arrays(
@@ -87,6 +108,10 @@ def _parse_batch(html: pa.Array) -> pa.Array:
     )
 
 
+def _parse_batch(html: pa.Array) -> pa.Array:
+    return read_pages(html, _parse_pages)
+
+
 # Ship this module's code with the UDF, so Python workers need not import the package
 # (they may start in any folder, on hosts where it is not installed).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

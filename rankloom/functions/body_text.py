@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from rankloom.functions.body_links import BODY_DIV_ID
+from rankloom.functions.body_links import BODY_DIV_ID, page_bytes, read_pages
 
 # Everything but letters, marks and numbers of any script.
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def parse_body_text(html: str | None) -> str:
+def parse_body_text(html: str | pa.Buffer | None) -> str:
     """The text of a page's body divisions, with a blank for each tag, comment and unknown entity.
 
     Pages are read, and body divisions found, as for their links; a malformed page has no text.
@@ -49,14 +49,14 @@ def parse_body_text(html: str | None) -> str:
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
     parser.CommentHandler = parser.ProcessingInstructionHandler = parser.SkippedEntityHandler = gap
     try:
-        parser.Parse((html or "").encode("utf-8", "surrogatepass"), True)
+        parser.Parse(page_bytes(html), True)
     except (expat.ExpatError, ValueError):
         return ""
     return "".join(parts)
 
 
 def _read_batch(html: pa.Array) -> pa.Array:
-    return pa.array([parse_body_text(page.as_py()) for page in html], pa.string())
+    return read_pages(html, lambda pages: pa.array([parse_body_text(page) for page in pages], pa.string()))
 
 
 # Ship this module's code with the UDF, as workers need not have the package.

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import unicodedata
 import xml.sax
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 
 from brute import DumpModel, _BodyAnchors, pagerank, target_of
-from rankloom.functions.body_text import parse_body_text
+from rankloom.functions.body_links import _parse_batch
+from rankloom.functions.body_text import _read_batch, parse_body_text
 from rankloom.functions.tag_soup import soup_hrefs
 from rankloom.operators.search import top_pages_by_word
 from rankloom.plans import dump_queries
@@ -138,3 +141,15 @@ def test_ties_go_by_page_name(spark):
     found = top_pages_by_word(words, ranks, k=3).orderBy("position").collect()
     assert [(r.page, r.n_pages) for r in found] == [("c", 4), ("d", 4), ("a", 4)]
     assert top_pages_by_word(words.limit(0), ranks).collect() == []
+
+
+@pytest.mark.parametrize("read_batch", [_parse_batch, _read_batch])
+def test_a_batch_of_pages_is_not_held_as_python_objects(read_batch):
+    page = f"<html><div id='bodyContent'><a href='./a.html'/>{'word ' * 4000}</div></html>"
+    batch = pa.array([page, None, ""] * 1000)
+    tracemalloc.start()
+    result = read_batch(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(result) == len(batch) and result[:3].to_pylist() == result[-3:].to_pylist()
+    assert peak < batch.nbytes / 4
