@@ -1,15 +1,14 @@
 """Building the link graph while dump files land.
 
 Every dump line is turned into graph events in one pass: one ``node`` event for the
-record's name and one ``link`` event per body href whose target is another page.
-Structured Streaming's ``dropDuplicates`` keeps every distinct event exactly once
-across all batches (its state is keyed by the event, so a heavily linked page is
-spread over as many keys as it has sources), and Spark's own file sink appends them to
-a Parquet table.  The sink records which files belong to finished batches, so a restart
-neither loses nor repeats an event, and readers never see half a batch.
+record's name and one ``link`` event per other page that its body links to.  Spark's own
+file sink appends them to a Parquet table.  The sink records which files belong to
+finished batches, so a restart neither loses nor repeats an event, and readers never see
+half a batch.  A batch needs no shuffle and no state from earlier ones, so its cost depends
+only on the lines that it reads.
 
 The graph follows from that table at any time: a link is an edge once its target is a
-node, whichever came first.  After the last batch it is exactly the batch graph of the
+node, whichever came first, and events of a line or name that landed again change nothing.  After the last batch it is exactly the batch graph of the
 whole dump.
 """
 
@@ -29,7 +28,7 @@ EVENT_SCHEMA = "kind STRING, src STRING, dst STRING"
 
 
 def graph_events(lines: DataFrame) -> DataFrame:
-    """``(kind, src, dst)`` events of dump lines (batch or streaming), repeats kept."""
+    """``(kind, src, dst)`` events of dump lines (batch or streaming), each once per record."""
     records = split_page_records(lines, keep=())
     parsed = records.select("page", body_links(F.col("html")).getField("hrefs").alias("hrefs"))
 
@@ -37,7 +36,7 @@ def graph_events(lines: DataFrame) -> DataFrame:
         return F.struct(F.lit("link").alias("kind"), F.col("page").alias("src"), target.alias("dst"))
 
     node_event = F.struct(F.lit("node").alias("kind"), F.col("page").alias("src"), F.lit("").alias("dst"))
-    link_events = F.transform(resolved_targets(F.col("hrefs")), link_event)
+    link_events = F.transform(F.array_distinct(resolved_targets(F.col("hrefs"))), link_event)
     events = parsed.select(F.explode(F.concat(F.array(node_event), link_events)).alias("e"))
     flat = events.select("e.kind", "e.src", "e.dst")
     return flat.where((F.col("kind") == "node") | (F.col("dst") != F.col("src")))
@@ -79,17 +78,17 @@ def start_dump_graph_stream(
 ) -> StreamingQuery:
     """Start collecting the graph events of a streaming DataFrame of dump lines in ``table_dir``.
 
-    ``checkpoint_dir`` keeps the source offsets and the de-duplication state, and
-    must stay the same across restarts.  ``trigger`` is passed to
+    ``checkpoint_dir`` keeps the source offsets, and must stay the same across restarts.  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``).
     """
-    events = graph_events(lines).dropDuplicates(["kind", "src", "dst"])
-    return append_to_table(events, table_dir, checkpoint_dir, trigger, query_name)
+    return append_to_table(graph_events(lines), table_dir, checkpoint_dir, trigger, query_name)
 
 
 def current_adjacency(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(page, links)`` of the graph as of the last finished batch."""
     events = finished_rows(spark, table_dir, EVENT_SCHEMA)
-    nodes = events.where("kind = 'node'").select(F.col("src").alias("page"))
+    nodes = G.distinct_pages(events.where("kind = 'node'").select(F.col("src").alias("page")))
     links = events.where("kind = 'link'").select("src", "dst")
-    return G.build_adjacency(nodes, G.drop_missing_targets(links, nodes))
+    adjacency = G.build_adjacency(nodes, G.drop_missing_targets(links, nodes))
+    # Few links are repeated, so they are dropped from the lists rather than by a shuffle of all links.
+    return adjacency.select("page", F.array_distinct("links").alias("links"))

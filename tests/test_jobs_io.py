@@ -143,6 +143,20 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     assert final == batch
 
 
+def test_stream_keeps_no_state_of_the_links_it_has_read(spark, scratch):
+    lines = [line for line in DUMP if line]
+    for index in range(3):  # every line lands three times
+        spark.createDataFrame([(v,) for v in lines], "value STRING").coalesce(1).write.parquet(f"{scratch}/landing/part{index}")
+    stream = spark.readStream.schema("value STRING").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing/*")
+    query = start_dump_graph_stream(stream, f"{scratch}/events", f"{scratch}/state", trigger={"availableNow": True})
+    query.awaitTermination()
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    assert len(batches) == 3
+    assert not any(progress.stateOperators for progress in batches)
+    got = current_adjacency(spark, f"{scratch}/events").collect()
+    assert sorted((r.page, list(r.links)) for r in got) == [("A", ["B", "C"]), ("B", ["C"]), ("C", ["A"]), ("D", []), ("E", ["A"])]
+
+
 def test_build_graph_and_top_report_files(spark, scratch):
     from rankloom.plans.jobs import build_graph_files, top_report_files
 
